@@ -82,3 +82,11 @@ def inject_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     df = R.with_text_features(read_reviews(spark, folder), "reviewText",
                               only=["text_len", "word_count", "kindle_freq"])
     return R.shift_features(df.select("review_id", "text_len", "word_count", "kindle_freq", "overall"))
+
+
+def stem_tokens_job(spark: SparkSession, folder: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """ASCII-letter tokens of two or more letters, stop words removed, Porter2-stemmed."""
+    from ratewise.functions.stemming import stems
+    toks = T.without_stop_words(T.ascii_letter_tokens("reviewText"), list(stop_words))
+    df = read_reviews(spark, folder).select("review_id", toks.alias("__t"))
+    return df.select("review_id", stems(F.col("__t")).alias("stems"))
