@@ -16,7 +16,7 @@ DEFAULT_CAP = 100
 
 def cap_per_class_job(spark: SparkSession, folder: str, n: int = DEFAULT_CAP) -> DataFrame:
     valid = R.valid_reviews(read_reviews(spark, folder)).select("review_id", "overall")
-    return S.cap_per_class(valid, n)
+    return S.cap_per_class(valid, n).select("review_id", "overall")
 
 
 def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
