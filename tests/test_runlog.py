@@ -12,8 +12,11 @@ DDL = ("log_id long, dag_id string, task_id string, execution_date timestamp, du
 D = dt.datetime(2026, 1, 5)
 
 
+def t(minutes: int) -> dt.datetime:
+    return D + dt.timedelta(minutes=minutes)
+
+
 def events(spark):
-    t = lambda m: D + dt.timedelta(minutes=m)
     rows = [(1, "dag", "a", D, Decimal("1.50"), "up_for_retry", t(1)),
             (2, "dag", "a", D, None, None, t(5)),
             (3, "dag", "a", D, Decimal("9.00"), "failed", t(5)),
