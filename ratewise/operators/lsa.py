@@ -11,7 +11,6 @@ review and component, so no document vector is collected.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.linalg import Vectors as MLVectors
 from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F

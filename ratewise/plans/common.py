@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import reviews as R
 from ratewise.operators.materialize import keep
-from ratewise.sources.tables import read_reviews, read_table
+from ratewise.sources.tables import distinct_by_key, read_table
+
+
+def read_valid_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid reviews with ``clean_text``.
+
+    Repeated lines are identical copies, so the null checks run before the
+    de-duplication: they reach the Parquet scan and shrink the shuffle.
+    """
+    raw = read_table(spark, folder, "reviews")
+    present = raw.filter(F.col(R.TEXT_COL).isNotNull() & F.col(R.LABEL_COL).isNotNull())
+    return R.valid_reviews(distinct_by_key(present, R.ID_COL))
 
 
 def valid_split(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid reviews with ``clean_text`` and the ``split`` column."""
-    return R.with_split(R.valid_reviews(read_reviews(spark, folder)))
+    return R.with_split(read_valid_reviews(spark, folder))
 
 
 def clean_featured(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,12 +38,13 @@ DEFAULT_CAP = 100
 
 def prepare_rows(reviews: DataFrame, lexicon: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """The prepared rows (no vectors), one per kept review."""
-    lines = distinct_by_key(drop_index_column(reviews), "review_id")
-    valid = R.valid_reviews(lines)
-    capped = S.cap_per_class(valid, cap)
+    present = drop_index_column(reviews).filter(
+        F.col(R.TEXT_COL).isNotNull() & F.col(R.LABEL_COL).isNotNull())
+    valid = R.valid_reviews(distinct_by_key(present, "review_id"))
+    capped = S.cap_per_class(valid.drop(R.TEXT_COL), cap)
     rows = S.random_split(capped)
     rows = R.with_clean_features(rows, lexicon)
-    rows = R.with_sentiment_buckets(rows)
+    rows = keep(R.with_sentiment_buckets(rows))
     train = rows.filter(F.col("split") == "train")
     rows = E.attach_entity_stats(rows, E.user_stats(train), E.item_stats(train))
     rows = rows.withColumn("reviewText", F.col("clean_text"))
@@ -52,7 +53,7 @@ def prepare_rows(reviews: DataFrame, lexicon: DataFrame, cap: int = DEFAULT_CAP)
 
 def stage_counts(reviews: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Rows after each stage: read, distinct lines, valid, capped, and per split."""
-    lines = distinct_by_key(reviews, "review_id")
+    lines = keep(distinct_by_key(reviews, "review_id").select("review_id", R.TEXT_COL, R.LABEL_COL))
     valid = R.valid_reviews(lines)
     capped = S.random_split(S.cap_per_class(valid.select("review_id", "overall"), cap))
     stages = [("read", reviews), ("lines", lines), ("valid", valid), ("capped", capped)]

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.functions import text as T
 from ratewise.operators import entities as E
-from ratewise.operators import reviews as R
 from ratewise.operators import sampling as S
-from ratewise.plans.common import valid_split
-from ratewise.sources.tables import read_reviews
+from ratewise.operators.materialize import keep
+from ratewise.plans.common import read_valid_reviews, valid_split
+from ratewise.sources.tables import read_reviews, read_table
 
 DEFAULT_CAP = 100
 
 
 def cap_per_class_job(spark: SparkSession, folder: str, n: int = DEFAULT_CAP) -> DataFrame:
-    valid = R.valid_reviews(read_reviews(spark, folder)).select("review_id", "overall")
+    valid = read_valid_reviews(spark, folder).select("review_id", "overall")
     return S.cap_per_class(valid, n).select("review_id", "overall")
 
 
@@ -24,7 +24,7 @@ def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
-    valid = R.valid_reviews(read_reviews(spark, folder)).select("review_id", "overall")
+    valid = read_valid_reviews(spark, folder).select("review_id", "overall")
     return S.stratified_split(valid).select("review_id", "split")
 
 
@@ -57,7 +57,9 @@ def item_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_entity_stats_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = valid_split(spark, folder).withColumn("text_len", T.text_len("clean_text"))
+    rows = valid_split(spark, folder).select(
+        "review_id", "split", "reviewerID", "asin", T.text_len("clean_text").alias("text_len"))
+    rows = keep(rows)
     train = rows.filter(F.col("split") == "train")
     out = E.attach_entity_stats(rows, E.user_stats(train), E.item_stats(train))
     return out.select("review_id", "split", "user_avg_len", "user_review_count",
@@ -65,26 +67,9 @@ def attach_entity_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts_job(spark: SparkSession, folder: str, n: int = DEFAULT_CAP) -> DataFrame:
-    """Rows after each preparation stage, in one aggregation per stage."""
-    from ratewise.sources.tables import read_table
-    raw = read_table(spark, folder, "reviews")
-    lines = raw.dropDuplicates(["review_id"])
-    valid = R.with_split(R.valid_reviews(lines))
-    capped = S.cap_per_class(valid.select("review_id", "overall", "split"), n)
-    parts = [
-        raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("read").alias("stage"), "n"),
-        lines.agg(F.count(F.lit(1)).alias("n")).select(F.lit("lines").alias("stage"), "n"),
-        valid.agg(F.count(F.lit(1)).alias("n")).select(F.lit("valid").alias("stage"), "n"),
-        capped.agg(F.count(F.lit(1)).alias("n")).select(F.lit("capped").alias("stage"), "n"),
-    ]
-    per = capped.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame([("train",), ("val",), ("test",)], "stage string")
-    parts.append(grid.join(per.withColumnRenamed("split", "stage"), "stage", "left")
-                     .select("stage", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows after each preparation stage: read, distinct lines, valid, capped, per split."""
+    from ratewise.plans.prepare import stage_counts
+    return stage_counts(read_table(spark, folder, "reviews"), n)
 
 
 def label_distribution_job(spark: SparkSession, folder: str) -> DataFrame:

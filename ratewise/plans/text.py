@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ratewise.functions import text as T
 from ratewise.functions.sentiment import with_sentiment
 from ratewise.operators import reviews as R
+from ratewise.plans.common import read_valid_reviews
 from ratewise.sources.tables import read_reviews, read_table
 
 # Standard English stop list used by the text analyser (the widely used
@@ -59,7 +60,7 @@ def sentiment_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_valid_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.valid_reviews(read_reviews(spark, folder)).select("review_id", "overall", "clean_text")
+    return read_valid_reviews(spark, folder).select("review_id", "overall", "clean_text")
 
 
 def select_model_columns_job(spark: SparkSession, folder: str) -> DataFrame:
