@@ -32,7 +32,9 @@ MODERATE_THRESHOLD = 0.2
 
 def lexicon_map(lexicon: DataFrame) -> Column:
     """One map value ``term -> struct(kind, polarity, intensity)`` as a scalar subquery."""
-    entries = F.collect_list(F.struct("term", F.struct("kind", "polarity", "intensity")))
+    entry = F.struct(F.col("kind").cast("string").alias("kind"), F.col("polarity").cast("double").alias("polarity"),
+                     F.col("intensity").cast("double").alias("intensity"))
+    entries = F.collect_list(F.struct("term", entry))
     return lexicon.select(F.map_from_entries(entries).alias("m")).scalar()
 
 
@@ -47,16 +49,17 @@ def score_words(words: Column, guard_text: Column, lex: Column) -> Column:
     """Sentiment of a token array given the lexicon map column ``lex``.
 
     Each token is zipped with its predecessor (null for the first), so the
-    per-token lambda never reaches back into the whole array.
+    per-token lambda never reaches back into the whole array.  Only tokens
+    that are lexicon words look further (polarity and predecessor), which
+    keeps map lookups close to one per token.
     """
     prev = F.concat(F.array(F.lit(None).cast("string")),
                     F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
     def token_score(w, p):
-        hit = F.element_at(lex, w)
         mod = F.element_at(lex, p)
         mult = F.when(mod["kind"].isin(*MODIFIER_KINDS), mod["intensity"]).otherwise(F.lit(1.0))
-        return F.when(hit["kind"] == "word", hit["polarity"] * mult)
+        return F.when(F.element_at(lex, w)["kind"] == "word", F.element_at(lex, w)["polarity"] * mult)
 
     scores = F.filter(F.zip_with(words, prev, token_score), lambda s: s.isNotNull())
     total = F.aggregate(scores, F.lit(0.0).cast("double"), lambda acc, s: acc + s)

@@ -100,15 +100,24 @@ def text_feature_columns(text: str | Column, keyword: str = "kindle") -> dict[st
     }
 
 
+# Word characters: letters, digits and underscore (Java's Unicode \w would also
+# take combining marks and joiners).
+WORD_RUN = r"[\p{L}\p{N}_]{2,}"
+
+
 def word_unigrams(text: str | Column) -> Column:
-    """Runs of two or more Unicode word characters in lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"(?U)\w\w+"), 0)
+    """Runs of two or more word characters (letters, digits, underscore) in lower-cased text."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD_RUN), 0)
+
+
+# Zero-width spaces and joiners, byte-order mark and no-break space.
+INVISIBLE_SPACES = "[\u200b\u200c\u200d\ufeff\u00a0]"
 
 
 def ascii_letter_tokens(text: str | Column) -> Column:
     """Runs of two or more ASCII letters, lower-cased, after mapping zero-width
     and no-break spaces to spaces."""
-    t = F.regexp_replace(or_empty(text), "[​‌‍﻿ ]", " ")
+    t = F.regexp_replace(or_empty(text), INVISIBLE_SPACES, " ")
     return F.transform(F.regexp_extract_all(t, F.lit(r"[A-Za-z]{2,}"), 0), lambda w: F.lower(w))
 
 

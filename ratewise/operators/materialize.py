@@ -35,7 +35,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once for reuse by several branches of one job."""
+    """Materialise ``df`` once for reuse by several branches of one job.
+
+    The rows are persisted while the checkpoint is written, so computing them
+    and writing them is one pass rather than two; the persisted copy is
+    released once the checkpoint files exist.
+    """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -22,7 +22,7 @@ from ratewise.operators import reviews as R
 from ratewise.operators import sampling as S
 from ratewise.operators import vectorize as V
 from ratewise.operators.materialize import keep
-from ratewise.sources.runlog import _fs
+from ratewise.sources.runlog import filesystem
 from ratewise.sources.tables import distinct_by_key, drop_index_column, read_table
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def with_text_vectors(rows: DataFrame, vocab_size: int = V.COUNT_VOCAB_SIZE, min
 
 
 def splits_exist(spark: SparkSession, out: str) -> bool:
-    fs, root = _fs(spark, out)
+    fs, root = filesystem(spark, out)
     jvm = spark.sparkContext._jvm
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
         return False

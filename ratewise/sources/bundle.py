@@ -19,7 +19,7 @@ from pyspark.ml.classification import (LogisticRegressionModel, MultilayerPercep
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.features import DesignState
-from ratewise.sources.runlog import _fs
+from ratewise.sources.runlog import filesystem
 
 MODEL_CLASSES = {
     "logreg": LogisticRegressionModel,
@@ -47,7 +47,7 @@ class Bundle:
 
 
 def next_version(spark: SparkSession, root: str) -> str:
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     n = 0
     if fs.exists(p):
         for st in fs.listStatus(p):

@@ -50,7 +50,8 @@ def merge_run_events(state: DataFrame | None, events: DataFrame) -> DataFrame:
     return reduce_run_events(both)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for ``path``, so listing and existence checks work on any storage."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -58,7 +59,7 @@ def _fs(spark: SparkSession, path: str):
 
 def latest_snapshot(spark: SparkSession, base: str) -> tuple[int, str | None]:
     """(number, path) of the newest committed snapshot under ``base``; (-1, None) if none."""
-    fs, root = _fs(spark, base)
+    fs, root = filesystem(spark, base)
     if not fs.exists(root):
         return -1, None
     best = (-1, None)
@@ -122,7 +123,7 @@ def model_metric_rows(versions: DataFrame) -> DataFrame:
 def append_model_metrics(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
     """Append rows for versions not yet in the metrics table at ``path``; returns the appended rows."""
     rows = model_metric_rows(versions)
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if fs.exists(p):
         existing = spark.read.parquet(path).select(*METRICS_KEY)
         rows = rows.join(existing, METRICS_KEY, "left_anti")
