@@ -140,3 +140,26 @@ def _cross_split(spark, present, names, label="overall"):
             "split", F.lit("label_share_diff").alias("check"), F.lit(label).alias("column"),
             F.lit("warning").alias("severity"), F.col("n").cast("bigint")))
     return out
+
+
+class InvalidDataset(RuntimeError):
+    """Raised when validation is asked to fail on an invalid verdict."""
+
+
+def run_validation(spark: SparkSession, splits: dict[str, DataFrame | None], out: str | None = None,
+                   fail_on_invalid: bool = False) -> DataFrame:
+    """Validate, write the findings table to ``out`` (when given), log errors and
+    warnings, and raise :class:`InvalidDataset` only when asked and invalid."""
+    import logging
+    log = logging.getLogger(__name__)
+    findings = validate_splits(spark, splits)
+    if out:
+        findings.write.mode("overwrite").parquet(out)
+        findings = spark.read.parquet(out)
+    for r in findings.filter(F.col("severity").isin("error", "warning")).collect():
+        level = logging.ERROR if r["severity"] == "error" else logging.WARNING
+        log.log(level, "%s %s %s: %s", r["split"], r["check"], r["column"], r["n"])
+    verdict = findings.filter((F.col("split") == "all") & (F.col("check") == "verdict")).first()
+    if fail_on_invalid and (verdict is None or verdict["n"] != 1):
+        raise InvalidDataset("dataset validation failed")
+    return findings

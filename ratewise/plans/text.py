@@ -78,6 +78,15 @@ def word_ngrams_job(spark: SparkSession, folder: str, stop_words=ENGLISH_STOP_WO
     return df.select("review_id", T.with_bigrams(F.col("__u")).alias("ngrams"))
 
 
+def write_shifted(shifted: DataFrame, input_path: str, suffix: str = "_drifted") -> str:
+    """Write a drifted copy next to its input (``<input><suffix>``), never over it."""
+    target = input_path.rstrip("/") + suffix
+    if target == input_path.rstrip("/"):
+        raise ValueError("the drifted copy must not replace its input")
+    shifted.write.mode("overwrite").parquet(target)
+    return target
+
+
 def inject_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-text features of every review, shifted by x * 1.5 + 10 (a drifted copy)."""
     df = R.with_text_features(read_reviews(spark, folder), "reviewText",

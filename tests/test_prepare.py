@@ -44,3 +44,14 @@ def test_drift_report_flags_shifted_features(spark, small, tmp_dir):
     assert set(drifted) == {f for f, r in rows.items() if r["drift"]}
     assert spark.read.option("header", True).csv(os.path.join(tmp_dir, "drift", "csv")).count() == 12
     write_report(report, os.path.join(tmp_dir, "r.json"), "json")
+
+
+def test_inject_drift_twice_and_written_beside_input(spark, small, tmp_dir):
+    from ratewise.operators.reviews import shift_features
+    from ratewise.plans.text import inject_drift_job, text_features_job, write_shifted
+    base = {r["review_id"]: r["text_len"] for r in text_features_job(spark, small).collect()}
+    once = inject_drift_job(spark, small)
+    twice = {r["review_id"]: r["text_len"] for r in shift_features(once).collect()}
+    assert all(abs(twice[k] - (base[k] * 2.25 + 25)) < 1e-9 for k in base)
+    path = write_shifted(once, os.path.join(tmp_dir, "features"))
+    assert path.endswith("features_drifted") and spark.read.parquet(path).count() == len(base)

@@ -54,3 +54,14 @@ def test_quarantine_reasons(spark):
     assert got[1] == ["null_text"] and got[2] == ["empty_text"]
     assert got[3] == ["empty_text", "label_out_of_range"] and got[5] == ["null_label"]
     assert got[6] == []
+
+
+def test_run_validation_fails_only_when_asked(spark, tmp_dir):
+    import pytest
+
+    from ratewise.plans.quality import InvalidDataset, run_validation
+    bad = spark.createDataFrame(ROWS, DDL)
+    out = run_validation(spark, {"train": bad}, out=f"{tmp_dir}/findings")
+    assert out.filter("check = 'verdict' and split = 'all'").first()["n"] == 0
+    with pytest.raises(InvalidDataset):
+        run_validation(spark, {"train": bad}, fail_on_invalid=True)
