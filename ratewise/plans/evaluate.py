@@ -15,14 +15,17 @@ def _preds(spark, folder):
 
 
 def classification_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, macro-F1 and weighted F1 per model version and split."""
     return Ev.classification_metrics(_preds(spark, folder), GROUP)
 
 
 def confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction counts per true and predicted rating, zero cells included."""
     return Ev.confusion_matrix(_preds(spark, folder), GROUP)
 
 
 def class_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with macro and weighted averages."""
     return Ev.class_report(_preds(spark, folder), GROUP)
 
 
@@ -32,14 +35,17 @@ def _test_pairs(spark, folder):
 
 
 def roc_micro_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Micro-averaged ROC area of each version's test probabilities."""
     return Ev.roc_auc_micro(_test_pairs(spark, folder), ["version_id"])
 
 
 def pr_micro_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Micro-averaged average precision of each version's test probabilities."""
     return Ev.average_precision_micro(_test_pairs(spark, folder), ["version_id"])
 
 
 def misclassified_job(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
+    """Up to 200 wrong test predictions per version (smallest ids) with their review text."""
     test = _preds(spark, folder).filter(F.col("split") == "test")
     wrong = Ev.first_wrong(test, ["version_id"], "review_id", n)
     texts = read_reviews(spark, folder).select("review_id", "reviewText")

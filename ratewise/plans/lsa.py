@@ -34,10 +34,12 @@ def _fit(spark: SparkSession, folder: str, k: int, size: int = V.TFIDF_DEFAULT_T
 
 
 def lsa_project_job(spark: SparkSession, folder: str, k: int = DEFAULT_COMPONENTS) -> DataFrame:
+    """Each valid review's TF-IDF vector projected on the leading training singular directions."""
     rows, long, directions, k = _fit(spark, folder, k)
     return L.project(long, directions, rows.select("review_id"), k)
 
 
 def component_terms_job(spark: SparkSession, folder: str, k: int = DEFAULT_COMPONENTS) -> DataFrame:
+    """A name per latent component from its three largest-loading terms."""
     _, _, directions, _ = _fit(spark, folder, k)
     return L.component_names(directions)

@@ -60,18 +60,22 @@ def fit_and_predict(spark: SparkSession, folder: str, kind: str, params: dict |
 
 
 def fit_logreg_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial logistic regression fitted on train rows; test predictions and probabilities."""
     return fit_and_predict(spark, folder, "logreg")
 
 
 def fit_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest fitted on train rows; test predictions and probabilities."""
     return fit_and_predict(spark, folder, "random_forest")
 
 
 def fit_boosted_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One boosted-tree ensemble per rating against the rest; test predictions and probabilities."""
     return fit_and_predict(spark, folder, "hist_gb")
 
 
 def fit_mlp_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hidden-layer perceptron fitted on train rows; test predictions and probabilities."""
     return fit_and_predict(spark, folder, "mlp")
 
 
@@ -90,6 +94,7 @@ def _params_map(params: dict) -> dict:
 
 
 def holdout_score_job(spark: SparkSession, folder: str, kinds=("logreg", "random_forest")) -> DataFrame:
+    """Validation macro-F1 of default configurations fitted on the train rows."""
     rows = model_rows(spark, folder)
     out = []
     for kind in kinds:
@@ -153,6 +158,7 @@ def search_params(spark: SparkSession, rows: DataFrame, kinds=("logreg", "random
 
 
 def search_params_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Random parameter search per model kind, scored by validation macro-F1."""
     res = search_params(spark, model_rows(spark, folder))
     return res.select("model_kind", "number", "params", "value", "state")
 
@@ -166,6 +172,7 @@ def refit_and_test(rows: DataFrame, kind: str, params: dict | None = None):
 
 
 def refit_best_job(spark: SparkSession, folder: str, kind: str = "logreg", params: dict | None = None) -> DataFrame:
+    """Refit on train plus validation rows and evaluate once on the test rows."""
     rows = model_rows(spark, folder)
     _, _, _, pred = refit_and_test(rows, kind, params or {**M.DEFAULT_PARAMS[kind], **M.DESIGN_DEFAULTS})
     m = Ev.classification_metrics(pred, [])
@@ -174,6 +181,7 @@ def refit_best_job(spark: SparkSession, folder: str, kind: str = "logreg", param
 
 
 def feature_importances_job(spark: SparkSession, folder: str, kind: str = "logreg", k: int = 50) -> DataFrame:
+    """Top 50 design features by mean absolute coefficient (or tree importance)."""
     rows = model_rows(spark, folder)
     state, model, _ = fit_on(rows, F.col("split") == "train", kind)
     imp = M.importances(kind, model, state.names)

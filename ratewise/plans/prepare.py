@@ -110,6 +110,7 @@ def prepare_dataset(spark: SparkSession, reviews: DataFrame, lexicon: DataFrame,
 
 
 def prepare_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared training rows: cleaned, featured, capped, split, with entity statistics."""
     return prepare_rows(read_table(spark, folder, "reviews"), read_table(spark, folder, "lexicon"))
 
 

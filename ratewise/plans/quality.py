@@ -16,30 +16,37 @@ def _raw(spark, folder):
 
 
 def check_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required, wrongly typed and unexpected columns of the review table."""
     return Q.check_schema(spark, _raw(spark, folder))
 
 
 def check_required_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty-table and required-column null findings of the review table."""
     return Q.row_findings(_raw(spark, folder), ["required"])
 
 
 def check_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-range and non-numeric value counts of the review table's numeric columns."""
     return Q.row_findings(_raw(spark, folder), ["ranges"])
 
 
 def check_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, empty, blank, too short and too long review texts."""
     return Q.row_findings(_raw(spark, folder), ["text"])
 
 
 def count_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated lines and repeated content under different ids."""
     return Q.duplicate_findings(_raw(spark, folder))
 
 
 def table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and null count per column, with length statistics of the review text."""
     return Q.table_profile(_raw(spark, folder))
 
 
 def quarantine_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted flag and every reason a review is held back."""
     return Q.quarantine(read_reviews(spark, folder)).select("review_id", "accepted", "reasons")
 
 
@@ -59,10 +66,12 @@ def compare_schemas_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_label_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating shares of each split against the first split, flagged above 0.1."""
     return Q.compare_label_shares(_stand_in_splits(spark, folder), "train")
 
 
 def validate_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings per split, cross-split consistency and verdicts for hash-assigned splits."""
     rows = _stand_in_splits(spark, folder)
     return validate_splits(spark, {s: rows.filter(F.col("split") == s).drop("split") for s in SPLITS})
 

@@ -15,19 +15,23 @@ def upsert_run_log_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_duration_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, outcomes and durations per DAG and task from the merged run table."""
     return RL.task_duration_stats(upsert_run_log_job(spark, folder))
 
 
 def append_model_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Long metric rows (validation and test) per registered model version."""
     rows = RL.model_metric_rows(read_table(spark, folder, "model_versions"))
     return rows.select("version_id", "dag_id", "execution_date", "model_name", "metric_name",
                        "metric_value", "split")
 
 
 def select_best_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The best tuned trial and whether it replaces the production model."""
     return Tr.select_best(read_table(spark, folder, "trials"), read_table(spark, folder, "model_versions"))
 
 
 def top_trials_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The 20 best scored trials of the winning study with their parameters."""
     trials = read_table(spark, folder, "trials")
     return Tr.top_trials(trials, Tr.best_trial(trials), k)

@@ -59,6 +59,7 @@ def scored_requests(spark: SparkSession, requests: DataFrame, lexicon: DataFrame
 
 
 def score_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels and class probabilities for accepted payload texts from a model fitted here."""
     bundle = train_bundle(spark, folder)
     preds, _ = scored_requests(spark, read_table(spark, folder, "scoring_requests"),
                                read_table(spark, folder, "lexicon"), bundle)
@@ -98,6 +99,7 @@ def model_bundle_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch scoring with a saved bundle; predictions and rejects written, predictions returned."""
     bundle = train_bundle(spark, folder)
     root = _work_dir(spark, "score-requests")
     path = B.save_bundle(spark, f"{root}/bundles", bundle)
@@ -144,4 +146,5 @@ def _number(v: str):
 
 
 def train_best_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune each kind, pick the best, refit on train plus validation, test once, save the bundle."""
     return train_best(spark, folder, _work_dir(spark, "train-best"))

@@ -15,30 +15,36 @@ DEFAULT_CAP = 100
 
 
 def cap_per_class_job(spark: SparkSession, folder: str, n: int = DEFAULT_CAP) -> DataFrame:
+    """At most 100 hash-chosen valid reviews per rating."""
     valid = read_valid_reviews(spark, folder).select("review_id", "overall")
     return S.cap_per_class(valid, n).select("review_id", "overall")
 
 
 def random_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash-based train / val / test assignment of the valid reviews."""
     return valid_split(spark, folder).select("review_id", "split")
 
 
 def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-rating 15% test and 17.647% of the rest as validation."""
     valid = read_valid_reviews(spark, folder).select("review_id", "overall")
     return S.stratified_split(valid).select("review_id", "split")
 
 
 def stratified_folds_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Rating-preserving cross-validation folds of the train rows."""
     train = valid_split(spark, folder).filter(F.col("split") == "train").select("review_id", "overall")
     return S.stratified_folds(train, k).select("review_id", "overall", "fold")
 
 
 def union_splits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and validation rows pooled for the final refit."""
     rows = valid_split(spark, folder).select("review_id", "overall", "split")
     return S.union_splits(rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val"))
 
 
 def sample_rows_job(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Five hash-chosen reviews for spot checks."""
     rows = read_reviews(spark, folder).select("review_id", T.or_empty("reviewText").alias("reviewText"))
     return S.sample_rows(rows, n)
 
@@ -49,14 +55,17 @@ def _train_with_len(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cleaned length and row count per reviewer over the train rows."""
     return E.user_stats(_train_with_len(spark, folder))
 
 
 def item_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cleaned length and row count per product over the train rows."""
     return E.item_stats(_train_with_len(spark, folder))
 
 
 def attach_entity_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid review with its reviewer and product train statistics."""
     rows = valid_split(spark, folder).select(
         "review_id", "split", "reviewerID", "asin", T.text_len("clean_text").alias("text_len"))
     rows = keep(rows)

@@ -11,6 +11,7 @@ from ratewise.streaming import request_metrics, scoring
 
 
 def request_metrics_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute request metrics maintained by a stream over the request log."""
     checkpoint_dir(spark)
     work = scratch_path(spark, "request-metrics")
     return request_metrics.run_to_end(spark, folder, f"{work}/table", f"{work}/checkpoint",
@@ -18,6 +19,7 @@ def request_metrics_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads scored by a stream with a saved bundle, exactly once across restarts."""
     from ratewise.plans.scoring import train_bundle
     from ratewise.sources import bundle as B
     checkpoint_dir(spark)

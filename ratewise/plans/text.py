@@ -56,23 +56,28 @@ def sentiment_score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment score with its category and strength labels."""
     return R.with_sentiment_buckets(sentiment_score_job(spark, folder))
 
 
 def filter_valid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews with text and rating whose cleaned text is not empty."""
     return read_valid_reviews(spark, folder).select("review_id", "overall", "clean_text")
 
 
 def select_model_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Text, integer label and known numeric features of rows with text and label."""
     return R.select_model_columns(read_reviews(spark, folder))
 
 
 def tokenize_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each review's cleaned text."""
     return read_reviews(spark, folder).select(
         "review_id", T.tokens(T.clean_text("reviewText")).alias("words"))
 
 
 def word_ngrams_job(spark: SparkSession, folder: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """Unigrams then bigrams of each review after stop-word removal."""
     words = T.without_stop_words(T.word_unigrams("reviewText"), list(stop_words))
     df = read_reviews(spark, folder).select("review_id", words.alias("__u"))
     return df.select("review_id", T.with_bigrams(F.col("__u")).alias("ngrams"))

@@ -30,11 +30,13 @@ def _count_state(spark, folder):
 
 
 def count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of train-fitted vocabulary terms per valid review (counts below 2 dropped)."""
     _, counts, vocab = _count_state(spark, folder)
     return V.vocabulary_counts(counts, vocab, V.COUNT_MIN_TF)
 
 
 def idf_weights_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary counts weighted by unsmoothed train IDF."""
     docs, counts, vocab = _count_state(spark, folder)
     m = docs.filter(F.col("split") == "train").count()
     vc = V.vocabulary_counts(counts, vocab, V.COUNT_MIN_TF)
@@ -61,11 +63,13 @@ def tfidf_long(rows: DataFrame, size: int = V.TFIDF_DEFAULT_TERMS) -> tuple[Data
 
 
 def tfidf_l2_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed unigram and bigram TF-IDF per review, scaled to unit length."""
     rows = model_rows(spark, folder)
     return tfidf_long(rows)[0].select("review_id", "term", "weight")
 
 
 def impute_scale_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine numeric inputs with nulls as 0, standardised by train statistics."""
     rows = model_rows(spark, folder)
     means, stds = Fe.scaling_stats(rows.filter(F.col("split") == "train"), Fe.SCALED_FEATURES)
     return rows.select("review_id", *[v.cast("double").alias(c) for c, v in
