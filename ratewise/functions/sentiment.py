@@ -8,7 +8,7 @@ score is the mean of those scores (0 when nothing matches), clamped to
 [-1, 1] and rounded to 4 decimals.  This follows the lexicon approach of
 De Smedt and Daelemans, "Pattern for Python" (JMLR 2012).
 
-The lexicon is small reference data.  Its size is checked, then it is shipped
+The lexicon is small lookup data.  Its size is checked, then it is shipped
 to every task as one map value (a scalar subquery), and tokens are scored with
 higher-order functions inside each row: no explode and no shuffle.  Beyond the
 size bound the scores are computed with a token explode and a shuffle join.

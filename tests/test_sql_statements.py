@@ -8,7 +8,7 @@ import pytest
 
 from ratewise.plans import evaluate as ev
 from ratewise.plans import quality as qu
-from ratewise.plans import reference_sql as S
+from ratewise.plans import sql_statements as S
 from ratewise.plans import runs as ru
 from ratewise.plans import service as sv
 from ratewise.plans import splits as sp
