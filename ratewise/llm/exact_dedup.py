@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ratewise.llm.inputs import bounded_broadcast
 from ratewise.operators.materialize import checkpoint_dir, keep
 
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: Keep the state on disk, without reserving megabytes for each of its partitions in advance.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -42,13 +46,15 @@ def remember(stream: DataFrame, state: str, out: str) -> None:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={number}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", state) \
             .trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def first_copies(spark: SparkSession, marks: str, folder: str) -> DataFrame:
