@@ -46,13 +46,13 @@ def with_fingerprints(df: DataFrame, gram: int, span: int) -> DataFrame:
         F.array_distinct(F.transform(upto(F.size("grams") - width + 1), smallest))
     return df.withColumn("grams", grams).withColumn("padded", F.concat(edge, "grams", edge)).withColumn(
         "found", F.concat("found", F.transform(places, lambda p: F.struct(
-            p.alias("place"), F.element_at("padded", p + around).alias("hash"),
+            p.alias("place"), F.lit(gram).alias("gram"), F.element_at("padded", p + around).alias("hash"),
             F.slice("padded", p, 2 * around + 1).alias("near"))))).drop("grams", "padded")
 
 
 def fingerprint(df: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per fingerprint that windows of these ``lengths`` need, and one with place 0 per row of ``df``."""
-    nothing = F.struct(F.lit(0).alias("place"), F.xxhash64("row").alias("hash"),
+    nothing = F.struct(F.lit(0).alias("place"), F.lit(0).alias("gram"), F.xxhash64("row").alias("hash"),
                        F.array().cast("array<bigint>").alias("near"))
     df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))) \
         .withColumn("n_words", F.size("words").cast("bigint")).drop("words").withColumn("found", F.array(nothing))
@@ -73,7 +73,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .filter(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(WINDOW_WORDS))) \
         .withColumn("row", F.lit(0))
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # 13 at most
-    wanted = fingerprint(items, lengths).filter("place > 0") \
+    wanted = fingerprint(items, lengths).filter(F.col("gram") == F.least("length", F.lit(GRAM_WORDS))) \
         .select("item_id", "length", "hash", F.col("near").alias("item_near")).distinct()
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words"))
     marks = fingerprint(texts, lengths)
