@@ -8,10 +8,9 @@ score is the mean of those scores (0 when nothing matches), clamped to
 [-1, 1] and rounded to 4 decimals.  This follows the lexicon approach of
 De Smedt and Daelemans, "Pattern for Python" (JMLR 2012).
 
-The lexicon is small lookup data.  Its size is checked, then it is shipped
-to every task as one map value (a scalar subquery), and tokens are scored with
-higher-order functions inside each row: no explode and no shuffle.  Beyond the
-size bound the scores are computed with a token explode and a shuffle join.
+Tokens are joined to the lexicon, whatever its size: Spark broadcasts it if it
+is small.  Only tokens that are lexicon words go on, and their scores are summed
+by row before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ratewise.functions.text import strip_unicode
 
 MODIFIER_KINDS = ("negation", "intensifier")
-MAX_BROADCAST_LEXICON_ROWS = 2_000_000
 MIN_GUARD_CHARS = 3
 
 POSITIVE_THRESHOLD = 0.1
@@ -30,71 +28,29 @@ STRONG_THRESHOLD = 0.5
 MODERATE_THRESHOLD = 0.2
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """One map value ``term -> struct(kind, polarity, intensity)`` as a scalar subquery."""
-    entry = F.struct(F.col("kind").cast("string").alias("kind"), F.col("polarity").cast("double").alias("polarity"),
-                     F.col("intensity").cast("double").alias("intensity"))
-    entries = F.collect_list(F.struct("term", entry))
-    return lexicon.select(F.map_from_entries(entries).alias("m")).scalar()
-
-
-def _finish(total: Column, matches: Column, guard_text: Column) -> Column:
-    mean = F.when(matches > 0, total / matches).otherwise(F.lit(0.0))
-    clamped = F.least(F.greatest(mean, F.lit(-1.0)), F.lit(1.0))
-    short = guard_text.isNull() | (F.length(strip_unicode(guard_text)) < MIN_GUARD_CHARS)
-    return F.when(short, F.lit(0.0)).otherwise(F.round(clamped, 4)).cast("double")
-
-
-def score_words(words: Column, guard_text: Column, lex: Column) -> Column:
-    """Sentiment of a token array given the lexicon map column ``lex``.
-
-    Each token is zipped with its predecessor (null for the first), so the
-    per-token lambda never reaches back into the whole array.  Only tokens
-    that are lexicon words look further (polarity and predecessor), which
-    keeps map lookups close to one per token.
-    """
-    prev = F.concat(F.array(F.lit(None).cast("string")),
-                    F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))))
-
-    def token_score(w, p):
-        mod = F.element_at(lex, p)
-        mult = F.when(mod["kind"].isin(*MODIFIER_KINDS), mod["intensity"]).otherwise(F.lit(1.0))
-        return F.when(F.element_at(lex, w)["kind"] == "word", F.element_at(lex, w)["polarity"] * mult)
-
-    scores = F.filter(F.zip_with(words, prev, token_score), lambda s: s.isNotNull())
-    total = F.aggregate(scores, F.lit(0.0).cast("double"), lambda acc, s: acc + s)
-    return _finish(total, F.size(scores), guard_text)
-
-
 def with_sentiment(df: DataFrame, words_col: str, guard_col: str, lexicon: DataFrame,
-                   out: str = "sentiment", key: str = "review_id") -> DataFrame:
+                   out: str = "sentiment", key: str | list[str] = "review_id") -> DataFrame:
     """Add ``out`` to ``df`` from its token array ``words_col``.
 
-    ``guard_col`` is the text whose stripped length decides the short-text rule
-    (fewer than 3 characters, or null, score 0).
+    ``key`` names the columns that tell rows apart; rows that share them must be
+    copies.  ``guard_col`` is the text whose stripped length decides the
+    short-text rule (fewer than 3 characters, or null, score 0).
     """
-    if lexicon.count() <= MAX_BROADCAST_LEXICON_ROWS:
-        tmp = "__lexicon"
-        return (df.withColumn(tmp, lexicon_map(lexicon))
-                  .withColumn(out, score_words(F.col(words_col), F.col(guard_col), F.col(tmp)))
-                  .drop(tmp))
-    return _with_sentiment_join(df, words_col, guard_col, lexicon, out, key)
-
-
-def _with_sentiment_join(df, words_col, guard_col, lexicon, out, key):
-    """Large-lexicon path: explode tokens, join words and their predecessors, average per row."""
-    toks = df.select(key, F.posexplode(words_col).alias("pos", "term"),
-                     F.col(words_col).alias("__w"))
-    toks = toks.withColumn("prev", F.when(F.col("pos") > 0, F.element_at("__w", F.col("pos"))))
-    words = lexicon.filter(F.col("kind") == "word").select("term", "polarity")
-    mods = lexicon.filter(F.col("kind").isin(*MODIFIER_KINDS)).select(
-        F.col("term").alias("prev"), F.col("intensity"))
-    scored = (toks.join(words, "term").join(mods, "prev", "left")
-              .select(key, (F.col("polarity") * F.coalesce("intensity", F.lit(1.0))).alias("s")))
-    agg = scored.groupBy(key).agg(F.sum("s").alias("__t"), F.count("s").alias("__n"))
-    res = df.join(agg, key, "left")
-    return res.withColumn(out, _finish(F.coalesce("__t", F.lit(0.0)), F.coalesce("__n", F.lit(0)),
-                                       F.col(guard_col))).drop("__t", "__n")
+    keys = [key] if isinstance(key, str) else list(key)
+    words = F.col(words_col)
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    tokens = df.select(*keys, F.explode_outer(F.arrays_zip(words.alias("term"), before.alias("prev"))).alias("t")) \
+        .select(*keys, "t.term", "t.prev")
+    terms = lexicon.filter(F.col("kind") == "word").select("term", F.col("polarity").cast("double").alias("polarity"))
+    modifiers = lexicon.filter(F.col("kind").isin(*MODIFIER_KINDS)) \
+        .select(F.col("term").alias("prev"), F.col("intensity").cast("double").alias("intensity"))
+    scores = (tokens.join(terms, "term").join(modifiers, "prev", "left").groupBy(*keys)
+              .agg(F.avg(F.col("polarity") * F.coalesce("intensity", F.lit(1.0))).alias("__mean")))
+    short = F.col(guard_col).isNull() | (F.length(strip_unicode(F.col(guard_col))) < MIN_GUARD_CHARS)
+    clamped = F.least(F.greatest(F.coalesce("__mean", F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
+    return (df.withColumn("__short", short).join(scores, keys, "left")
+              .withColumn(out, F.when(F.col("__short"), F.lit(0.0)).otherwise(F.round(clamped, 4)))
+              .drop("__short", "__mean"))
 
 
 def sentiment_category(s: str | Column) -> Column:

@@ -10,15 +10,23 @@ from ratewise.operators.materialize import keep
 from ratewise.sources.tables import distinct_by_key, read_table
 
 
-def read_valid_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct valid reviews with ``clean_text``.
+def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines of the export with ``clean_text``, re-exported lines included."""
+    return R.valid_reviews(read_table(spark, folder, "reviews"))
+
+
+def valid_columns(spark: SparkSession, folder: str, *columns) -> DataFrame:
+    """``review_id`` and ``columns`` of each valid review.
 
-    Repeated lines are identical copies, so the null checks run before the
-    de-duplication: they reach the Parquet scan and shrink the shuffle.
+    Repeated lines are identical copies, so texts are measured first and only
+    the chosen columns are shuffled to drop the copies.
     """
-    raw = read_table(spark, folder, "reviews")
-    present = raw.filter(F.col(R.TEXT_COL).isNotNull() & F.col(R.LABEL_COL).isNotNull())
-    return R.valid_reviews(distinct_by_key(present, R.ID_COL))
+    return distinct_by_key(valid_lines(spark, folder).select(R.ID_COL, *columns), R.ID_COL)
+
+
+def read_valid_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid reviews with ``clean_text``, for jobs that return or tokenise the text."""
+    return distinct_by_key(valid_lines(spark, folder), R.ID_COL)
 
 
 def valid_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +35,9 @@ def valid_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_featured(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid reviews with split and the text measurements and sentiment of the cleaned text."""
-    lexicon = read_table(spark, folder, "lexicon")
-    return R.with_clean_features(valid_split(spark, folder), lexicon)
+    """Valid reviews with split and the text measurements and sentiment of the cleaned text, without the texts."""
+    rows = R.with_clean_features(valid_lines(spark, folder), read_table(spark, folder, "lexicon"))
+    return R.with_split(distinct_by_key(rows.drop(R.TEXT_COL, "clean_text", "summary"), R.ID_COL))
 
 
 def drift_sides(spark: SparkSession, folder: str, features=None):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import evaluate as Ev
-from ratewise.sources.tables import read_reviews, read_table
+from ratewise.sources.tables import distinct_by_key, read_table
 
 GROUP = ["version_id", "split"]
 
@@ -48,6 +48,8 @@ def misclassified_job(spark: SparkSession, folder: str, n: int = 200) -> DataFra
     """Up to 200 wrong test predictions per version (smallest ids) with their review text."""
     test = _preds(spark, folder).filter(F.col("split") == "test")
     wrong = Ev.first_wrong(test, ["version_id"], "review_id", n)
-    texts = read_reviews(spark, folder).select("review_id", "reviewText")
+    wanted = wrong.select("review_id").distinct()
+    texts = read_table(spark, folder, "reviews").select("review_id", "reviewText").join(wanted, "review_id", "left_semi")
+    texts = distinct_by_key(texts, "review_id")
     return wrong.join(texts, "review_id", "left").select(
         "version_id", "review_id", "label", "prediction", "reviewText")

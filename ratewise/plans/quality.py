@@ -81,37 +81,25 @@ def validate_splits(spark: SparkSession, splits: dict[str, DataFrame | None],
     """Findings per split, cross-split consistency over the valid splits, and verdicts.
 
     ``splits`` maps split name to its table, or None when it could not be read.
-    Each present split is checked in one aggregation for the row rules plus one
-    for duplicates.  Findings with n = 0 are omitted.  A split is valid when it
+    Each present split is checked on the columns that it has, in one aggregation for
+    the row rules plus one for duplicates.  Findings with n = 0 are omitted.  A split is valid when it
     has no error.  Returns (split, check, column, severity, n).
     """
     ddl = "split string, " + Q.FINDINGS_DDL
     parts = []
     present = {}
     for name, df in splits.items():
-        if df is None:
+        if df is None or df.isEmpty():
             parts.append(spark.createDataFrame([(name, "missing_split", None, "error", 0)], ddl))
             continue
         present[name] = df
-    if present:
-        schemas = [(n, *f) for n, df in present.items() for f in Q.schema_findings(df.schema, rules)]
-        parts.append(spark.createDataFrame(schemas, ddl))
-        union = None
-        common = None
-        for name, df in present.items():
-            common = [c for c in df.columns if common is None or c in common]
-        for name, df in present.items():
-            part = df.select(*common).withColumn("split", F.lit(name))
-            union = part if union is None else union.unionByName(part)
-        counts = union.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-        empty = spark.createDataFrame([(n,) for n in present], "split string").join(
-            counts, "split", "left").filter(F.coalesce("rows", F.lit(0)) == 0).select(
-            "split", F.lit("missing_split").alias("check"), F.lit(None).cast("string").alias("column"),
-            F.lit("error").alias("severity"), F.lit(0).cast("bigint").alias("n"))
-        found = Q.row_findings(union, ["required", "ranges", "text"], rules, group_cols=["split"])
-        dups = Q.duplicate_findings(union, group_cols=["split"]).filter(F.col("n") > 0)
-        parts += [empty, found.select("split", "check", "column", "severity", "n"),
-                  dups.select("split", "check", "column", "severity", "n")]
+        parts.append(spark.createDataFrame([(name, *f) for f in Q.schema_findings(df.schema, rules)], ddl))
+        tagged = df.withColumn("split", F.lit(name))
+        if Q.required_rules(df, rules) + Q.range_rules(df, rules) + Q.text_rules(df, rules):
+            parts.append(Q.row_findings(tagged, ["required", "ranges", "text"], rules, group_cols=["split"])
+                         .select("split", "check", "column", "severity", "n"))
+        parts.append(Q.duplicate_findings(tagged, group_cols=["split"]).filter(F.col("n") > 0)
+                     .select("split", "check", "column", "severity", "n"))
     findings = parts[0]
     for p in parts[1:]:
         findings = findings.unionByName(p)

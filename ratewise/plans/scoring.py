@@ -108,7 +108,7 @@ def score_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_best(spark: SparkSession, folder: str, root: str, kinds=("logreg", "random_forest", "mlp"),
-               trials: int = 2) -> DataFrame:
+               trials: int = 3) -> DataFrame:
     """Tune each kind, pick the best by validation macro-F1, refit on train + val,
     evaluate once on test and save the bundle under ``root``.  One summary row."""
     import json

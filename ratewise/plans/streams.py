@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.materialize import checkpoint_dir
 from ratewise.session import scratch_path
-from ratewise.sources.tables import read_table
+from ratewise.sources.tables import read_table, stream_path
 from ratewise.streaming import request_metrics, scoring
 
 
@@ -14,8 +14,7 @@ def request_metrics_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute request metrics maintained by a stream over the request log."""
     checkpoint_dir(spark)
     work = scratch_path(spark, "request-metrics")
-    return request_metrics.run_to_end(spark, folder, f"{work}/table", f"{work}/checkpoint",
-                                      file_glob="request_log.parquet")
+    return request_metrics.run_to_end(spark, stream_path(folder, "request_log"), f"{work}/table", f"{work}/checkpoint")
 
 
 def score_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +24,7 @@ def score_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     work = scratch_path(spark, "score-stream")
     path = B.save_bundle(spark, f"{work}/bundles", train_bundle(spark, folder))
-    q = scoring.start(spark, folder, read_table(spark, folder, "lexicon"), path, f"{work}/out",
-                      f"{work}/checkpoint", file_glob="scoring_requests.parquet")
+    q = scoring.start(spark, stream_path(folder, "scoring_requests"), read_table(spark, folder, "lexicon"), path,
+                      f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return scoring.read_predictions(spark, f"{work}/out")

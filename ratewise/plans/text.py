@@ -8,7 +8,7 @@ from ratewise.functions import text as T
 from ratewise.functions.sentiment import with_sentiment
 from ratewise.operators import reviews as R
 from ratewise.plans.common import read_valid_reviews
-from ratewise.sources.tables import read_reviews, read_table
+from ratewise.sources.tables import distinct_by_key, read_reviews, read_table
 
 # Standard English stop list used by the text analyser (the widely used
 # "english" list of 318 words from the Glasgow Information Retrieval Group).
@@ -44,15 +44,15 @@ def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_features_job(spark: SparkSession, folder: str, keyword: str = "kindle") -> DataFrame:
     """Raw-text measurements per review."""
-    df = R.with_text_features(read_reviews(spark, folder), "reviewText", keyword)
-    return df.select("review_id", *T.TEXT_FEATURES)
+    df = R.with_text_features(read_table(spark, folder, "reviews"), "reviewText", keyword)
+    return distinct_by_key(df.select("review_id", *T.TEXT_FEATURES), "review_id")
 
 
 def sentiment_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lexicon polarity of each review's cleaned tokens; short raw texts score 0."""
-    df = read_reviews(spark, folder).withColumn("__w", T.tokens(T.clean_text("reviewText")))
+    df = read_table(spark, folder, "reviews").withColumn("__w", T.tokens(T.clean_text("reviewText")))
     df = with_sentiment(df, "__w", "reviewText", read_table(spark, folder, "lexicon"))
-    return df.select("review_id", "sentiment")
+    return distinct_by_key(df.select("review_id", "sentiment"), "review_id")
 
 
 def sentiment_buckets_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +94,10 @@ def write_shifted(shifted: DataFrame, input_path: str, suffix: str = "_drifted")
 
 def inject_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-text features of every review, shifted by x * 1.5 + 10 (a drifted copy)."""
-    df = R.with_text_features(read_reviews(spark, folder), "reviewText",
+    df = R.with_text_features(read_table(spark, folder, "reviews"), "reviewText",
                               only=["text_len", "word_count", "kindle_freq"])
-    return R.shift_features(df.select("review_id", "text_len", "word_count", "kindle_freq", "overall"))
+    df = df.select("review_id", "text_len", "word_count", "kindle_freq", "overall")
+    return R.shift_features(distinct_by_key(df, "review_id"))
 
 
 def stem_tokens_job(spark: SparkSession, folder: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:

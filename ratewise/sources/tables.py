@@ -51,6 +51,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A pattern that matches this table alone; a stream accepts a single file only by pattern."""
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema (unknown tables as stored)."""
     schema = SCHEMAS.get(name)

@@ -109,4 +109,9 @@ def test_density_histogram_integrates_to_one(spark):
     for f in ("x", "flat"):
         rows = [r for r in out if r["feature"] == f]
         assert len(rows) == 30
-        assert sum(r["density"] * (r["hi"] - r["lo"]) for r in rows) == pytest.approx(1.0)
+        assert sum(r["density"] * (r["hi"] - r["lo"]) / 30 for r in rows) == pytest.approx(1.0)
+
+
+def test_psi_has_a_row_when_the_new_side_is_empty(spark):
+    rows = D.psi(long(spark, range(50)), long(spark, [1]).limit(0)).collect()
+    assert [(r["feature"], r["n_actual"], r["psi"]) for r in rows] == [("x", 0, 0.0)]

@@ -65,3 +65,12 @@ def test_run_validation_fails_only_when_asked(spark, tmp_dir):
     assert out.filter("check = 'verdict' and split = 'all'").first()["n"] == 0
     with pytest.raises(InvalidDataset):
         run_validation(spark, {"train": bad}, fail_on_invalid=True)
+
+
+def test_validation_of_unequal_splits(spark, small):
+    from ratewise.plans.quality import validate_splits
+    rows = spark.read.parquet(f"{small}/reviews.parquet")
+    found = validate_splits(spark, {"train": rows, "val": rows.drop("reviewText", "overall"), "test": rows.limit(0)}).collect()
+    by_split = {s: {(r["check"], r["column"]) for r in found if r["split"] == s} for s in ("val", "test")}
+    assert by_split["test"] == {("missing_split", None), ("verdict", None)}
+    assert any(column == "reviewText" for _, column in by_split["val"])

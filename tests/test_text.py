@@ -95,3 +95,12 @@ def test_sentiment_buckets_are_strict(spark):
     ("characters", "charact"), ("succeeded", "succeed"), ("skies", "sky"), ("by", "by")])
 def test_porter2_stems(word, expected):
     assert stem(word) == expected
+
+
+def test_texts_of_one_request_keep_their_own_sentiment(spark):
+    lex = spark.createDataFrame(LEXICON, "term string, polarity double, subjectivity double, "
+                                         "intensity double, kind string")
+    df = spark.createDataFrame([(1, 0, "good book"), (1, 1, "bad book")], "req_id long, position int, t string") \
+        .withColumn("w", T.tokens("t"))
+    got = {r["position"]: r["sentiment"] for r in with_sentiment(df, "w", "t", lex, key=["req_id", "position"]).collect()}
+    assert got[0] > 0 > got[1]
