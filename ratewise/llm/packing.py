@@ -22,8 +22,6 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 
 OPEN_SEQUENCES = 4096
-#: Words whose ids a worker remembers (about 200 MB); the older half goes when they are too many.
-CACHED_WORDS = 1_000_000
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -64,48 +62,25 @@ class BestFit:
         return sequence, self.capacity - space
 
 
-class WordTokenizer(dict):
-    """The ids of a byte-level vocabulary as little-endian 32-bit numbers, remembered by word.
-
-    Such a tokenizer never joins a space to what stands before it, so the parts
-    between spaces encode alone, each with its space.  Only a part that is
-    empty or begins with white space depends on its surroundings; a text with
-    one is encoded whole.
-    """
+class ByteTokenizer:
+    """Encodes texts as little-endian 32-bit ids with a byte-level vocabulary (a file of ranks)."""
 
     def __init__(self, path: str):
-        super().__init__()
-        self.older: dict[str, bytes] = {}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
 
-    def whole(self, text: str) -> bytes:
-        special = END_OF_TEXT in text
-        return array("I", self.encoding.encode(text, allowed_special="all") if special
-                     else self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise ValueError("depends on its surroundings")
-        if len(self) >= CACHED_WORDS // 2:
-            self.older = dict(self)
-            self.clear()
-        ids = self[word] = self.older.get(word) or self.whole(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, words))
-        except ValueError:
-            return self.whole(text)
+        if END_OF_TEXT in text:
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """One tokenizer for each worker process, kept between tasks."""
+    return ByteTokenizer(path)
 
 
 def cut(length: int, most: int) -> list[tuple[int, int]]:
@@ -125,7 +100,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 2048, end
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer if os.path.exists(tokenizer) else SparkFiles.get(os.path.basename(tokenizer))
-        encoder, end = word_tokenizer(path), end_id.to_bytes(4, "little")
+        encoder, end = byte_tokenizer(path), end_id.to_bytes(4, "little")
         bins = BestFit(length, most_open, TaskContext.get().partitionId() << 33)
         for batch in batches:
             rows, pieces = [], []

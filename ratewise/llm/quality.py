@@ -22,7 +22,7 @@ from ratewise.llm.words import hash_words, mix
 BITS, DIMENSIONS = 18, 8
 #: Labelled texts of each class to learn from.
 SAMPLE = 1500
-SLICE_BYTES = 1 << 19
+SLICE_BYTES, SLICE_ROWS = 1 << 19, 1000
 
 
 def subword_slots(data: np.ndarray, size: int) -> np.ndarray:
@@ -136,7 +136,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability (0 to 1) that ``text`` is good; empty and null texts get the model's bias."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts), pa.float64())
+        parts = [model.score(texts.slice(begin, SLICE_ROWS)) for begin in range(0, len(texts), SLICE_ROWS)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return score(text)
 
