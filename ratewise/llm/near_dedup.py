@@ -9,7 +9,8 @@ of darts follows the signature and hardly the length of the text.
 1. Documents with equal signatures are joined first, so copies cost one row.
 2. Groups of coordinates (bands) are hashed; documents that share a band meet.
    Within such a bucket the maximum spanning forest by estimated similarity
-   keeps every threshold's components with fewer edges than documents.
+   keeps every threshold's components with fewer edges than documents.  Large
+   buckets are dealt out to many tasks.
 3. Edges near the threshold are checked on the shingles themselves.
 4. Classes are the connected components of the remaining edges, found by
    repeated joins; each carries its smallest doc_id.
@@ -18,6 +19,7 @@ of darts follows the signature and hardly the length of the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ SHINGLE_WORDS = 5
 COORDINATES, BANDS, BAND_ROWS = 512, 28, 6
 #: Estimates from 512 coordinates with 2 bits each have a standard error of about 0.02 at 0.8.
 MARGIN = 0.085
-#: Members of one bucket that are compared with each other; a larger bucket is taken in runs that share a member.
-RUN = 4096
+#: Members of a bucket that one task compares with each other; a larger bucket is dealt out in parts.
+RUN = 1024
 #: Texts whose darts are thrown together, few enough for the processor's cache.
 BLOCK = 64
 NONE = np.uint64(2**64 - 1)
@@ -153,36 +155,77 @@ def spanning_forest(bits: np.ndarray, least: float) -> list[tuple[int, int, floa
     return edges
 
 
-def link_buckets(least: float):
-    """Turns rows (band key, doc_id, bits) that are sorted by key into edges, one bucket at a time."""
+def link_cells(least: float, sure: float):
+    """Turns rows (cell, large, band, doc_id, bits) that are sorted by cell into edges, one cell at a time.
+
+    A cell that is part of a large bucket also sends members on, to meet those of its other parts.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            keys = table["band"].to_numpy()
-            begin = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-            last = int(begin[-1]) if len(begin) else 0
-            if len(keys) - last >= RUN:  # a large bucket goes on from its last member
-                yield edges_of(table, np.r_[begin, len(keys)], least)
-                rest = table.slice(len(keys) - 1)
-            else:
-                yield edges_of(table.slice(0, last), begin, least)
-                rest = table.slice(last)
+            cells = table["cell"].to_numpy()
+            begin = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]]) if len(cells) else np.zeros(1, int)
+            yield edges_of(table, begin, least, sure)
+            rest = table.slice(int(begin[-1]))
         if rest is not None and rest.num_rows:
-            yield edges_of(rest, np.array([0, rest.num_rows]), least)
+            yield edges_of(rest, np.array([0, rest.num_rows]), least, sure)
 
     return link
 
 
-def edges_of(table: pa.Table, bounds: np.ndarray, least: float) -> pa.RecordBatch:
-    ids, found = table["doc_id"], []
-    large = np.flatnonzero(np.diff(bounds) > 1)
-    for a, b in zip(bounds[large], bounds[large + 1]):
+def edges_of(table: pa.Table, bounds: np.ndarray, least: float, sure: float) -> pa.RecordBatch:
+    """Edges (a, b, estimate) of the cells between ``bounds``, then (a, band, bits) of the members that go on.
+
+    A member stays behind if a sure edge ties it to another one and no further member hangs on it.
+    """
+    found, onward, large = [], [], table["large"].to_numpy()
+    worth = np.flatnonzero((np.diff(bounds) > 1) | large[bounds[:-1]])
+    for a, b in zip(bounds[worth].tolist(), bounds[worth + 1].tolist()):
         bits = np.frombuffer(b"".join(table["bits"].slice(a, b - a).to_pylist()), np.uint8).reshape(b - a, -1)
-        found += [(a + i, a + j, s) for i, j, s in spanning_forest(bits, least)]
-    one, two, similarity = zip(*found) if found else ((), (), ())
-    take = lambda rows: ids.take(pa.array(rows, pa.int64())).combine_chunks()
-    return pa.RecordBatch.from_arrays([take(one), take(two), pa.array(similarity, pa.float64())], names=["a", "b", "estimate"])
+        edges = spanning_forest(bits, least)
+        found += [(a + i, a + j, s) for i, j, s in edges]
+        if large[a]:
+            inner = {i for i, _, _ in edges}
+            behind = {j for _, j, s in edges if s >= sure and j not in inner}
+            onward += [a + i for i in range(b - a) if i not in behind]
+    one, two, similarity = map(list, zip(*found)) if found else ([], [], [])
+    no_edge, no_member = [None] * len(onward), [None] * len(found)
+    take = lambda name, rows: table[name].take(pa.array(rows, pa.int64())).combine_chunks()
+    return pa.RecordBatch.from_arrays(
+        [take("doc_id", one + onward), take("doc_id", two + no_edge), pa.array(similarity + no_edge, pa.float64()),
+         take("band", no_member + onward), take("bits", no_member + onward)], names=["a", "b", "estimate", "band", "bits"])
+
+
+def bucket_edges(members: DataFrame, least: float, sure: float) -> DataFrame:
+    """Edges (a, b, estimate) between the members (band, doc_id, bits) of each bucket.
+
+    A bucket of over ``RUN`` members is dealt out at random in parts of that
+    size.  Every part links its own members, and those that no other member
+    stands for meet again in the next round.  Once a round no longer halves
+    them, every two parts are compared, so members without a close neighbour
+    in their part still find the one they have elsewhere.
+    """
+    kind, rounds, before = members.schema["doc_id"].dataType.simpleString(), [], None
+    while True:
+        large = keep(members.groupBy("band").count().filter(F.col("count") > RUN))
+        now = large.agg(F.sum("count")).first()[0] or 0
+        last = not now or before is not None and 2 * now > before
+        parts = F.coalesce(F.ceil(F.col("count") / RUN), F.lit(1)).cast("int")
+        dealt = members.join(bounded_broadcast(large), "band", "left").withColumn("parts", parts) \
+            .withColumn("part", F.pmod(F.xxhash64(F.lit(len(rounds)), "band", "doc_id"), F.col("parts")).cast("int"))
+        other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))) \
+            if last else F.col("part")
+        dealt = dealt.withColumn("other", other).select(
+            F.when(F.col("parts") == 1, F.col("band"))
+            .otherwise(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))).alias("cell"),
+            (F.lit(not last) & (F.col("parts") > 1)).alias("large"), "band", "doc_id", "bits")
+        found = keep(dealt.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(
+            link_cells(least, sure), f"a {kind}, b {kind}, estimate double, band bigint, bits binary"))
+        rounds.append(found.filter("b IS NOT NULL").select("a", "b", "estimate"))
+        if last:
+            return reduce(DataFrame.union, rounds)
+        members, before = found.filter("b IS NULL").select("band", F.col("a").alias("doc_id"), "bits"), now
 
 
 @F.arrow_udf(BinaryType())
@@ -238,13 +281,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     kind = texts.schema["doc_id"].dataType.simpleString()
     signed = keep(texts.mapInArrow(sign, f"doc_id {kind}, signature bigint, bands array<bigint>, bits binary"))
-    first = signed.groupBy("signature").agg(F.min("doc_id").alias("first"))
-    copies = signed.select("signature", "doc_id").join(first, "signature").filter("doc_id > first") \
+    # Rows with one signature also share its bands and bits.
+    first = signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
+    copies = signed.select("signature", "doc_id").join(first.select("signature", "first"), "signature").filter("doc_id > first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    banded = signed.join(first.select(F.col("first").alias("doc_id"), "signature"), ["doc_id", "signature"], "left_semi") \
-        .select("doc_id", "bits", F.explode("bands").alias("band"))
-    edges = keep(banded.repartition("band").sortWithinPartitions("band", "doc_id")
-                 .mapInArrow(link_buckets(threshold - MARGIN), f"a {kind}, b {kind}, estimate double")
+    banded = first.select(F.explode("bands").alias("band"), F.col("first").alias("doc_id"), "bits")
+    edges = keep(bucket_edges(banded, threshold - MARGIN, threshold + MARGIN)
                  .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("estimate").alias("estimate")))
     sure = edges.filter(F.col("estimate") >= threshold + MARGIN).select("a", "b")
     close = edges.filter(F.col("estimate") < threshold + MARGIN)

@@ -160,6 +160,21 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
 
 
+def test_large_buckets_lose_no_copy_of_a_common_source(spark, monkeypatch):
+    """Copies that are near their source but not near each other, in buckets far larger than a part."""
+    monkeypatch.setattr(near_dedup, "RUN", 16)
+    rng, source, texts = random.Random(9), prose(200, 300), []
+    for i in range(250):
+        changed = list(source)
+        for k in range(6 if i else 0):  # 266 of 326 shingles in common with the source
+            changed[rng.randrange(36) * 8 + k % 5] = f"new{i}x{k}"
+        texts.append(" ".join(changed))
+    alone = [(1000 + i, " ".join(prose(900 + i, 100))) for i in range(40)]
+    docs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)] + alone, "doc_id int, text string")
+    rows = {r.doc_id: r.class_id for r in near_dedup.near_dedup(docs).collect()}
+    assert rows == {i + 1: 1 for i in range(250)} | {i: i for i, _ in alone}
+
+
 def test_darts_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     items, a = rng.integers(0, 2**63, 60, dtype=np.uint64), rng.uniform(0.2, 4, 60)
