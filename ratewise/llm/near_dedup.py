@@ -156,7 +156,7 @@ def spanning_forest(bits: np.ndarray, least: float) -> list[tuple[int, int, floa
 
 
 def link_cells(least: float, sure: float):
-    """Turns rows (cell, large, band, doc_id, bits) that are sorted by cell into edges, one cell at a time.
+    """Turns rows (cell, large, band, signature, doc_id, bits) that are sorted by cell into edges, one cell at a time.
 
     A cell that is part of a large bucket also sends members on, to meet those of its other parts.
     """
@@ -175,7 +175,7 @@ def link_cells(least: float, sure: float):
 
 
 def edges_of(table: pa.Table, bounds: np.ndarray, least: float, sure: float) -> pa.RecordBatch:
-    """Edges (a, b, estimate) of the cells between ``bounds``, then (a, band, bits) of the members that go on.
+    """Edges (a, b, estimate) of the cells between ``bounds``, then (band, signature) of the members that go on.
 
     A member stays behind if a sure edge ties it to another one and no further member hangs on it.
     """
@@ -193,39 +193,40 @@ def edges_of(table: pa.Table, bounds: np.ndarray, least: float, sure: float) ->
     no_edge, no_member = [None] * len(onward), [None] * len(found)
     take = lambda name, rows: table[name].take(pa.array(rows, pa.int64())).combine_chunks()
     return pa.RecordBatch.from_arrays(
-        [take("doc_id", one + onward), take("doc_id", two + no_edge), pa.array(similarity + no_edge, pa.float64()),
-         take("band", no_member + onward), take("bits", no_member + onward)], names=["a", "b", "estimate", "band", "bits"])
+        [take("doc_id", one + no_edge), take("doc_id", two + no_edge), pa.array(similarity + no_edge, pa.float64()),
+         take("band", no_member + onward), take("signature", no_member + onward)],
+        names=["a", "b", "estimate", "band", "signature"])
 
 
-def bucket_edges(members: DataFrame, least: float, sure: float) -> DataFrame:
-    """Edges (a, b, estimate) between the members (band, doc_id, bits) of each bucket.
+def bucket_edges(members: DataFrame, signed: DataFrame, least: float, sure: float) -> DataFrame:
+    """Edges (a, b, estimate) between the members (band, signature) of each bucket; ``signed`` has their doc_id and bits.
 
+    Most members are alone in their bucket, so bits are fetched for the others only.
     A bucket of over ``RUN`` members is dealt out at random in parts of that
     size.  Every part links its own members, and those that no other member
     stands for meet again in the next round.  Once a round no longer halves
     them, every two parts are compared, so members without a close neighbour
     in their part still find the one they have elsewhere.
     """
-    kind, rounds, before = members.schema["doc_id"].dataType.simpleString(), [], None
+    kind, rounds, before = signed.schema["doc_id"].dataType.simpleString(), [], None
     while True:
-        large = keep(members.groupBy("band").count().filter(F.col("count") > RUN))
-        now = large.agg(F.sum("count")).first()[0] or 0
+        shared = keep(members.groupBy("band").count().filter("count > 1"))
+        now = shared.filter(F.col("count") > RUN).agg(F.sum("count")).first()[0] or 0
         last = not now or before is not None and 2 * now > before
-        parts = F.coalesce(F.ceil(F.col("count") / RUN), F.lit(1)).cast("int")
-        dealt = members.join(bounded_broadcast(large), "band", "left").withColumn("parts", parts) \
-            .withColumn("part", F.pmod(F.xxhash64(F.lit(len(rounds)), "band", "doc_id"), F.col("parts")).cast("int"))
+        dealt = members.join(bounded_broadcast(shared), "band").withColumn("parts", F.ceil(F.col("count") / RUN).cast("int")) \
+            .withColumn("part", F.pmod(F.xxhash64(F.lit(len(rounds)), "band", "signature"), F.col("parts")).cast("int"))
         other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))) \
             if last else F.col("part")
-        dealt = dealt.withColumn("other", other).select(
-            F.when(F.col("parts") == 1, F.col("band"))
-            .otherwise(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))).alias("cell"),
-            (F.lit(not last) & (F.col("parts") > 1)).alias("large"), "band", "doc_id", "bits")
+        cell = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
+        dealt = dealt.withColumn("other", other).join(signed, "signature").select(
+            F.when(F.col("parts") == 1, F.col("band")).otherwise(cell).alias("cell"),
+            (F.lit(not last) & (F.col("parts") > 1)).alias("large"), "band", "signature", "doc_id", "bits")
         found = keep(dealt.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(
-            link_cells(least, sure), f"a {kind}, b {kind}, estimate double, band bigint, bits binary"))
+            link_cells(least, sure), f"a {kind}, b {kind}, estimate double, band bigint, signature bigint"))
         rounds.append(found.filter("b IS NOT NULL").select("a", "b", "estimate"))
         if last:
             return reduce(DataFrame.union, rounds)
-        members, before = found.filter("b IS NULL").select("band", F.col("a").alias("doc_id"), "bits"), now
+        members, before = found.filter("b IS NULL").select("band", "signature"), now
 
 
 @F.arrow_udf(BinaryType())
@@ -282,11 +283,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
     signed = keep(texts.mapInArrow(sign, f"doc_id {kind}, signature bigint, bands array<bigint>, bits binary"))
     # Rows with one signature also share its bands and bits.
-    first = signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-    copies = signed.select("signature", "doc_id").join(first.select("signature", "first"), "signature").filter("doc_id > first") \
+    first = signed.groupBy("signature").agg(F.min("doc_id").alias("first"))
+    copies = signed.select("signature", "doc_id").join(first, "signature").filter("doc_id > first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    banded = first.select(F.explode("bands").alias("band"), F.col("first").alias("doc_id"), "bits")
-    edges = keep(bucket_edges(banded, threshold - MARGIN, threshold + MARGIN)
+    members = signed.groupBy("signature").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "signature")
+    one_each = signed.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    edges = keep(bucket_edges(members, one_each, threshold - MARGIN, threshold + MARGIN)
                  .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("estimate").alias("estimate")))
     sure = edges.filter(F.col("estimate") >= threshold + MARGIN).select("a", "b")
     close = edges.filter(F.col("estimate") < threshold + MARGIN)
