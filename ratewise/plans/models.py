@@ -124,25 +124,25 @@ def search_params(spark: SparkSession, rows: DataFrame, kinds=("logreg", "random
                   trials_path: str | None = None, seed: int = M.SEED) -> DataFrame:
     """Random search per kind within a trial budget and time limit; value = holdout macro-F1.
 
-    With ``trials_path`` finished trials are appended there and a rerun resumes
-    each study after its last recorded number.
+    With ``trials_path`` every trial is appended there as it ends.  A rerun
+    counts those trials towards its budget, runs only the missing ones and
+    returns both.
     """
     ddl = (f"study string, model_kind string, number int, params {PARAMS_TYPE}, value double, "
            "state string")
-    done = {}
-    if trials_path:
-        try:
-            prev = spark.read.schema(ddl).parquet(trials_path)
-            for r in prev.groupBy("study").agg(F.max("number").alias("n")).collect():
-                done[r["study"]] = r["n"] + 1
-        except Exception:
-            done = {}
+    studies = {kind: f"{study_prefix}-{kind}" for kind in kinds}
     out = []
-    for kind in kinds:
-        study = f"{study_prefix}-{kind}"
+    if trials_path:
+        spark.createDataFrame([], ddl).write.mode("append").parquet(trials_path)  # so that a first run finds a table
+        recorded = (spark.read.schema(ddl).parquet(trials_path)
+                    .filter(F.col("study").isin(*studies.values()) & (F.col("number") < trials)))
+        out = [tuple(r) for r in recorded.collect()]  # at most ``trials`` for each kind
+    done = {(study, number) for study, _, number, *_ in out}
+    for kind, study in studies.items():
         start = time.time()
-        first = done.get(study, 0)
-        for number in range(first, first + trials):
+        for number in range(trials):
+            if (study, number) in done:
+                continue
             if time.time() - start > time_limit_s:
                 break
             params = M.sample_params(kind, number, seed)
@@ -151,10 +151,9 @@ def search_params(spark: SparkSession, rows: DataFrame, kinds=("logreg", "random
             except Exception:
                 value, state = None, "FAIL"
             out.append((study, kind, number, _params_map(params), value, state))
-    result = spark.createDataFrame(out, ddl)
-    if trials_path and out:
-        result.write.mode("append").parquet(trials_path)
-    return result
+            if trials_path:
+                spark.createDataFrame(out[-1:], ddl).coalesce(1).write.mode("append").parquet(trials_path)
+    return spark.createDataFrame(out, ddl)
 
 
 def search_params_job(spark: SparkSession, folder: str) -> DataFrame:

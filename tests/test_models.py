@@ -55,6 +55,29 @@ def test_sampled_params_in_range():
         assert M.sample_params("logreg", n) == p
 
 
+def test_search_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
+    from ratewise.plans import models as jobs
+
+    scored = []
+
+    def stopped(rows, kind, params):
+        if len(scored) == 1:
+            raise KeyboardInterrupt
+        scored.append(params)
+        return 0.5
+
+    def search():
+        return jobs.search_params(spark, None, kinds=("logreg", "mlp"), trials=2, trials_path=f"{tmp_dir}/trials").collect()
+
+    monkeypatch.setattr(jobs, "holdout_macro_f1", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        search()
+    monkeypatch.setattr(jobs, "holdout_macro_f1", lambda rows, kind, params: scored.append(params) or 0.6)
+    found = {(r["model_kind"], r["number"]): r["value"] for r in search()}
+    assert found == {("logreg", 0): 0.5, ("logreg", 1): 0.6, ("mlp", 0): 0.6, ("mlp", 1): 0.6}
+    assert len(scored) == 4 and len(search()) == 4 and len(scored) == 4
+
+
 def test_embedding_head_on_stub_encoder(spark):
     import numpy as np
 
