@@ -281,13 +281,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     texts = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     kind = texts.schema["doc_id"].dataType.simpleString()
-    signed = keep(texts.mapInArrow(sign, f"doc_id {kind}, signature bigint, bands array<bigint>, bits binary"))
-    # Rows with one signature also share its bands and bits.
-    first = signed.groupBy("signature").agg(F.min("doc_id").alias("first"))
+    signed = keep(texts.mapInArrow(sign, f"doc_id {kind}, signature bigint, bands array<bigint>, bits binary")
+                  .withColumn("row", F.monotonically_increasing_id()))
+    first = keep(signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.min("row").alias("row")))
     copies = signed.select("signature", "doc_id").join(first, "signature").filter("doc_id > first") \
         .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    members = signed.groupBy("signature").agg(F.first("bands").alias("bands")).select(F.explode("bands").alias("band"), "signature")
-    one_each = signed.groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    # Rows with one signature also share its bands and bits, so any one of them gives both.
+    one_each = signed.drop("doc_id").join(bounded_broadcast(first), ["signature", "row"]).withColumnRenamed("first", "doc_id")
+    members, one_each = one_each.select(F.explode("bands").alias("band"), "signature"), one_each.select("signature", "doc_id", "bits")
     edges = keep(bucket_edges(members, one_each, threshold - MARGIN, threshold + MARGIN)
                  .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("estimate").alias("estimate")))
     sure = edges.filter(F.col("estimate") >= threshold + MARGIN).select("a", "b")
