@@ -55,5 +55,5 @@ def assign_shards(documents: DataFrame, shards: int = 24, seed: int = 42) -> Dat
     text = F.coalesce("record.text", F.lit(""))
     return shuffle_records(documents, shards, seed).select(
         "record.doc_id", record_bytes(F.col("record.text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", F.col("slot").cast("int").alias("slot"),
+        F.lit("key").alias("law"), "shard", "slot",
         shard_of(F.col("record.doc_id"), shards + 1, seed).alias("grown_shard"))

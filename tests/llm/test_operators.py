@@ -212,7 +212,9 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
 
 def test_shards_hold_each_record_once_and_grow_by_taking_only(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)], "doc_id int, text string")
-    rows = shards.assign_shards(docs, 7).collect()
+    assigned = shards.assign_shards(docs, 7)
+    assert dict(assigned.dtypes)["slot"] == "bigint"  # a shard may hold more rows than an int counts
+    rows = assigned.collect()
     places = collections.defaultdict(list)
     for r in rows:
         places[r.shard].append((r.slot, r.doc_id))
