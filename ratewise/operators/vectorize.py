@@ -1,8 +1,9 @@
 """Text vectors fitted on training rows: vocabularies, counts, IDF and TF-IDF.
 
-Fitting is one distributed aggregation per vocabulary: per-document term
-counts (combined map-side), then per-term document frequency and total count,
-then the top terms (a bounded top-k with the term as tie-break).  The fitted
+Terms are counted inside each document's row, so single tokens are never
+shuffled.  Fitting is one distributed aggregation per vocabulary: per-term
+document frequency and total count (combined map-side), then the top terms (a
+bounded top-k with the term as tie-break).  The fitted
 vocabulary holds at most a few thousand terms, so it is broadcast to score
 every document.  Results come in long form ``(review_id, term_index, value)``;
 :mod:`ratewise.operators.features` turns the same fitted state into Spark ML
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 COUNT_VOCAB_SIZE = 6144
 COUNT_MIN_DF = 3
@@ -21,10 +22,22 @@ COUNT_MIN_TF = 2
 TFIDF_DEFAULT_TERMS = 5000
 
 
+def counted_terms(terms: Column) -> Column:
+    """The distinct terms of an array with their counts, as array<struct<term, count>>; null for an empty or null array."""
+    def runs(ordered: Column) -> Column:
+        n = F.size(ordered)
+        starts = F.filter(F.sequence(F.lit(1), n),
+                          lambda i: (i == 1) | (F.get(ordered, i - 1) != F.get(ordered, i - 2)))
+        return F.zip_with(starts, F.slice(starts, 2, n), lambda a, b: F.struct(
+            F.get(ordered, a - 1).alias("term"), (F.coalesce(b, n + 1) - a).cast("bigint").alias("count")))
+
+    # The array of one element binds the sorted terms to a name, so they are sorted once.
+    return F.when(F.size(terms) > 0, F.get(F.transform(F.array(F.array_sort(terms)), runs), F.lit(0)))
+
+
 def term_counts(docs: DataFrame, terms_col: str, key: str = "review_id") -> DataFrame:
-    """(key, term, count) for every term occurring in a document's term array."""
-    return (docs.select(key, F.explode(terms_col).alias("term"))
-                .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
+    """(key, term, count) for every term occurring in a document's term array; ``docs`` has one row per key."""
+    return docs.select(key, F.explode(counted_terms(F.col(terms_col))).alias("t")).select(key, "t.term", "t.count")
 
 
 def fit_vocabulary(train_counts: DataFrame, size: int, min_df: int = 1, min_tf: int = 1) -> DataFrame:

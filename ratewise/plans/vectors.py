@@ -64,7 +64,7 @@ def tfidf_long(rows: DataFrame, size: int = V.TFIDF_DEFAULT_TERMS) -> tuple[Data
 
 def tfidf_l2_job(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed unigram and bigram TF-IDF per review, scaled to unit length."""
-    rows = model_rows(spark, folder)
+    rows = keep(Fe.with_terms(valid_split(spark, folder), ENGLISH_STOP_WORDS).select("review_id", "split", "terms"))
     return tfidf_long(rows)[0].select("review_id", "term", "weight")
 
 
