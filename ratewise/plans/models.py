@@ -39,7 +39,7 @@ def fit_on(rows: DataFrame, fit_filter, kind: str, params: dict | None = None,
            stop_words=ENGLISH_STOP_WORDS, seed: int = M.SEED):
     """Fit design and model on ``rows.filter(fit_filter)``; returns (state, model, classes)."""
     params = params or {}
-    fit_rows = keep(rows.filter(fit_filter))
+    fit_rows = keep(M.in_fixed_order(rows.filter(fit_filter)))
     state = Fe.fit_design(fit_rows, stop_words, **_design_params(params))
     classes = _classes(fit_rows)
     train = keep(Fe.design_vectors(fit_rows, state))

@@ -36,6 +36,15 @@ def test_fitted_state_ignores_other_splits(spark, rows):
     assert np.allclose(a[1].coefficientMatrix.toArray(), b[1].coefficientMatrix.toArray())
 
 
+def test_forest_is_the_same_however_its_rows_are_stored(spark, rows):
+    found = []
+    for stored in (rows, rows.repartition(7, "overall")):
+        state, model, classes = fit_on(stored, F.col("split") == "train", "random_forest", {"n_estimators": 20, "max_depth": 6})
+        pred = predict_rows(rows.filter(F.col("split") == "test"), "random_forest", state, model, classes)
+        found.append([r.probs for r in pred.orderBy("review_id").collect()])
+    assert found[0] and np.allclose(*found)
+
+
 def test_bundle_round_trip(spark, small, tmp_dir):
     bundle = train_bundle(spark, small)
     path = B.save_bundle(spark, tmp_dir, bundle)
