@@ -11,14 +11,16 @@ of darts follows the signature and hardly the length of the text.
    Within such a bucket the maximum spanning forest by estimated similarity
    keeps every threshold's components with fewer edges than documents.  Large
    buckets are dealt out to many tasks.
-3. Edges near the threshold are checked on the shingles themselves.
+3. Edges near the threshold are checked on the shingles themselves.  Where that
+   refutes an edge, all documents that the edges had connected meet again, and
+   those still apart are compared shingle by shingle.
 4. Classes are the connected components of the remaining edges, found by
    repeated joins; each carries its smallest doc_id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -36,6 +38,8 @@ COORDINATES, BANDS, BAND_ROWS = 512, 28, 6
 MARGIN = 0.085
 #: Members of a bucket that one task compares with each other; a larger bucket is dealt out in parts.
 RUN = 1024
+#: Shingles that weigh as much as one more member when documents are dealt out with their shingles.
+MEMBER_SHINGLES = 2048
 #: Texts whose darts are thrown together, few enough for the processor's cache.
 BLOCK = 64
 NONE = np.uint64(2**64 - 1)
@@ -271,6 +275,108 @@ def components(edges: DataFrame) -> DataFrame:
         .union(edges.select(F.col("b").alias("doc_id"), F.col("b").alias("class_id")).distinct())
 
 
+def deal_apart(members: DataFrame) -> DataFrame:
+    """Deal ``members`` (key, label, weight, doc_id, ...) into cells where any two of one key with different labels meet.
+
+    Keys with one label are left out.  Members with a key's heaviest label need
+    only meet the others, so a large class with a few others around it costs
+    hardly more rows than it has members.
+    """
+    sizes = members.groupBy("key", "label").agg(F.sum("weight").alias("weight")).groupBy("key") \
+        .agg(F.max(F.struct("weight", "label")).alias("most"), F.sum("weight").alias("weight"), F.count("*").alias("labels")) \
+        .filter("labels > 1").select("key", F.col("most.label").alias("most"), F.ceil(F.col("most.weight") / RUN).cast("int").alias("inner"),
+                                     F.ceil((F.col("weight") - F.col("most.weight")) / RUN).cast("int").alias("outer"))
+    is_most, spread = F.col("label") == F.col("most"), F.xxhash64("doc_id")
+    part = F.when(is_most, F.pmod(spread, F.col("inner"))).otherwise(F.col("inner") + F.pmod(spread, F.col("outer"))).cast("int")
+    others = F.filter(F.sequence(F.when(is_most, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1),
+                      lambda i: i != F.col("part"))
+    return members.join(bounded_broadcast(keep(sizes)), "key").withColumn("part", part).withColumn("other", F.explode(others)) \
+        .withColumn("cell", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))) \
+        .drop("key", "weight", "most", "inner", "outer", "part", "other")
+
+
+def links_between(labels: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs that ``near`` accepts and that connect all labels which any accepted pair connects."""
+    labels, links = labels.copy(), []
+    for i in range(len(labels) - 1):
+        others = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
+        if len(others):
+            others = others[near(i, others)]
+            joined, where = np.unique(labels[others], return_index=True)
+            links += [(i, int(j)) for j in others[where]]
+            labels[np.isin(labels, joined)] = labels[i]
+    return links
+
+
+def by_shingles(sets: pa.ChunkedArray, threshold: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which others' shingles have a Jaccard similarity of at least ``threshold`` to those of one."""
+    sets = [np.frombuffer(s, np.uint64) for s in sets.to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    sets, mine = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(codes.max(initial=0) + 1, bool)
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(others), bool)
+        alike = np.flatnonzero(np.minimum(sizes[others], sizes[i]) >= threshold * np.maximum(sizes[others], sizes[i]))
+        if len(alike):
+            these = others[alike]
+            mine[sets[i]] = True
+            both = np.add.reduceat(mine[np.concatenate([sets[j] for j in these])], np.r_[0, np.cumsum(sizes[these])[:-1]], dtype=np.int64)
+            mine[sets[i]] = False
+            found[alike] = both / (sizes[these] + sizes[i] - both) >= threshold
+        return found
+
+    return near
+
+
+def connect_cells(column: str, test: Callable, least: float):
+    """Turns rows (cell, label, doc_id, ``column``) that are sorted by cell into links (a, b) between labels."""
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_cells(batches):
+            labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+            links = np.array(links_between(labels, test(table[column], least)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([table["doc_id"].take(pa.array(end)).combine_chunks() for end in links.T], names=["a", "b"])
+
+    return connect
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from batches sorted by cell."""
+    parts = []
+    for batch in batches:
+        cells = batch["cell"].to_numpy()
+        bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+        for a, b in zip(bounds, bounds[1:]):
+            if a < b:
+                if parts and parts[0]["cell"][0].as_py() != cells[a]:
+                    yield pa.Table.from_batches(parts)
+                    parts = []
+                parts.append(batch.slice(a, b - a))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def connect(dealt: DataFrame, column: str, test: Callable, least: float) -> DataFrame:
+    """Links (a, b) between members of each cell with different labels, as ``test`` finds them in ``column``."""
+    kind = dealt.schema["doc_id"].dataType.simpleString()
+    return keep(dealt.select("cell", "label", "doc_id", column).repartition("cell").sortWithinPartitions("cell")
+                .mapInArrow(connect_cells(column, test, least), f"a {kind}, b {kind}"))
+
+
+def missed_links(texts: DataFrame, edges: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between ``classes`` that ``edges`` connect, found by comparing the shingles of their documents.
+
+    Two documents, joined by a refuted edge and by nothing else, have been compared already.
+    """
+    members = keep(components(edges).withColumnRenamed("class_id", "key").join(classes, "doc_id", "left")
+                   .select("doc_id", "key", F.coalesce("class_id", "doc_id").alias("label")))
+    open_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b")) \
+        .filter("n > 2 AND a != b").select("key")
+    members = keep(members.join(bounded_broadcast(keep(open_keys)), "key"))
+    sets = keep(texts.join(bounded_broadcast(members), "doc_id").select("doc_id", "key", "label", shingles("text").alias("set")))
+    return connect(deal_apart(sets.withColumn("weight", 1 + F.length("set") / (8 * MEMBER_SHINGLES))), "set", by_shingles, threshold)
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, class_id) of every document that has a near copy; all others are alone.
 
@@ -297,7 +403,10 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     sets = texts.join(bounded_broadcast(ids), "doc_id").select("doc_id", shingles("text").alias("set"))
     checked = close.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b") \
         .filter(jaccard("set_a", "set_b") >= threshold).select("a", "b")
-    return components(copies.union(sure).union(checked))
+    links = keep(copies.union(sure).union(checked))
+    classes = components(links)
+    missed = missed_links(texts, edges.select("a", "b"), classes, threshold)
+    return classes if missed.isEmpty() else components(links.union(missed))
 
 
 def near_dedup(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -160,6 +160,35 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
 
 
+def classes_by_brute_force(texts: list[str], threshold: float = 0.8) -> dict[int, int]:
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    found = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if found[i] != found[j] and len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j]):
+                old, new = max(found[i], found[j]), min(found[i], found[j])
+                found = [new if c == old else c for c in found]
+    return dict(enumerate(found))
+
+
+def filled_template(seed: int, n: int, changes: tuple[int, int]) -> list[str]:
+    """Texts that differ from one template in single words, each at places of its own."""
+    rng, template, texts = random.Random(seed), prose(seed, 400), []
+    for i in range(n):
+        changed = list(template)
+        for place in rng.sample(range(80), rng.randint(*changes)):
+            changed[place * 5] = f"new{i}x{place}"
+        texts.append(" ".join(changed))
+    return texts
+
+
+def test_links_around_the_threshold_are_all_found(spark):
+    """Most pairs of these texts lie just below the threshold, so many likely links prove wrong."""
+    texts = filled_template(31, 300, (5, 6))
+    rows = near_dedup.near_dedup(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == classes_by_brute_force(texts)
+
+
 def test_large_buckets_lose_no_copy_of_a_common_source(spark, monkeypatch):
     """Copies that are near their source but not near each other, in buckets far larger than a part."""
     monkeypatch.setattr(near_dedup, "RUN", 16)
