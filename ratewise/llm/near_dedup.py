@@ -10,7 +10,7 @@ of darts follows the signature and hardly the length of the text.
 2. Groups of coordinates (bands) are hashed; documents that share a band meet.
    Within such a bucket the maximum spanning forest by estimated similarity
    keeps every threshold's components with fewer edges than documents.  Large
-   buckets are dealt out to many tasks.
+   buckets are dealt out to many tasks; what these leave apart meets again.
 3. Edges near the threshold are checked on the shingles themselves.  Where that
    refutes an edge, all documents that the edges had connected meet again, and
    those still apart are compared shingle by shingle.
@@ -202,34 +202,32 @@ def edges_of(table: pa.Table, bounds: np.ndarray, least: float, sure: float) ->
         names=["a", "b", "estimate", "band", "signature"])
 
 
-def bucket_edges(members: DataFrame, signed: DataFrame, least: float, sure: float) -> DataFrame:
-    """Edges (a, b, estimate) between the members (band, signature) of each bucket; ``signed`` has their doc_id and bits.
+def bucket_edges(members: DataFrame, signed: DataFrame, least: float, sure: float) -> tuple[DataFrame, DataFrame]:
+    """Edges (a, b, estimate) between the members (band, signature) of each bucket, and the ``band`` of large buckets.
 
+    ``signed`` has the members' doc_id and bits.
     Most members are alone in their bucket, so bits are fetched for the others only.
     A bucket of over ``RUN`` members is dealt out at random in parts of that
     size.  Every part links its own members, and those that no other member
-    stands for meet again in the next round.  Once a round no longer halves
-    them, every two parts are compared, so members without a close neighbour
-    in their part still find the one they have elsewhere.
+    stands for meet again in the next round, until a round no longer halves
+    them.  Members of different parts can still be apart then: see ``edges_across``.
     """
-    kind, rounds, before = signed.schema["doc_id"].dataType.simpleString(), [], None
+    kind, rounds, before, large = signed.schema["doc_id"].dataType.simpleString(), [], None, None
     while True:
         shared = keep(members.groupBy("band").count().filter("count > 1"))
+        large = large or shared.filter(F.col("count") > RUN).select("band")
         now = shared.filter(F.col("count") > RUN).agg(F.sum("count")).first()[0] or 0
         last = not now or before is not None and 2 * now > before
         dealt = members.join(bounded_broadcast(shared), "band").withColumn("parts", F.ceil(F.col("count") / RUN).cast("int")) \
-            .withColumn("part", F.pmod(F.xxhash64(F.lit(len(rounds)), "band", "signature"), F.col("parts")).cast("int"))
-        other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: (i != F.col("part")) | (F.col("parts") == 1))) \
-            if last else F.col("part")
-        cell = F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other"))
-        dealt = dealt.withColumn("other", other).join(signed, "signature").select(
-            F.when(F.col("parts") == 1, F.col("band")).otherwise(cell).alias("cell"),
+            .withColumn("part", F.pmod(F.xxhash64(F.lit(len(rounds)), "band", "signature"), F.col("parts")))
+        dealt = dealt.join(signed, "signature").select(
+            F.when(F.col("parts") == 1, F.col("band")).otherwise(F.xxhash64("band", "part")).alias("cell"),
             (F.lit(not last) & (F.col("parts") > 1)).alias("large"), "band", "signature", "doc_id", "bits")
         found = keep(dealt.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(
             link_cells(least, sure), f"a {kind}, b {kind}, estimate double, band bigint, signature bigint"))
         rounds.append(found.filter("b IS NOT NULL").select("a", "b", "estimate"))
         if last:
-            return reduce(DataFrame.union, rounds)
+            return reduce(DataFrame.union, rounds), large
         members, before = found.filter("b IS NULL").select("band", "signature"), now
 
 
@@ -363,6 +361,25 @@ def connect(dealt: DataFrame, column: str, test: Callable, least: float) -> Data
                 .mapInArrow(connect_cells(column, test, least), f"a {kind}, b {kind}"))
 
 
+def by_estimate(bits: pa.ChunkedArray, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which others' packed signatures have an estimated similarity of at least ``least`` to that of one."""
+    bits = np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), -1)
+    return lambda i, others: estimate(bits[i], bits[others]) >= least
+
+
+def edges_across(members: DataFrame, large: DataFrame, signed: DataFrame, edges: DataFrame, least: float) -> DataFrame:
+    """Further edges (a, b) in ``large`` buckets, so that all members with an estimate of ``least`` are connected.
+
+    A member's neighbour can be less similar to a third one than the member
+    itself, so everything that ``edges`` leave apart is compared.
+    """
+    found = members.join(bounded_broadcast(large), "band").join(signed.select("signature", "doc_id"), "signature") \
+        .join(components(edges), "doc_id", "left") \
+        .select(F.col("band").alias("key"), F.coalesce("class_id", "doc_id").alias("label"), F.lit(1).alias("weight"), "doc_id", "signature")
+    dealt = deal_apart(keep(found)).join(signed.select("signature", "bits"), "signature")
+    return connect(dealt, "bits", by_estimate, least)
+
+
 def missed_links(texts: DataFrame, edges: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between ``classes`` that ``edges`` connect, found by comparing the shingles of their documents.
 
@@ -395,8 +412,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Rows with one signature also share its bands and bits, so any one of them gives both.
     one_each = signed.drop("doc_id").join(bounded_broadcast(first), ["signature", "row"]).withColumnRenamed("first", "doc_id")
     members, one_each = one_each.select(F.explode("bands").alias("band"), "signature"), one_each.select("signature", "doc_id", "bits")
-    edges = keep(bucket_edges(members, one_each, threshold - MARGIN, threshold + MARGIN)
-                 .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("estimate").alias("estimate")))
+    edges, large = bucket_edges(members, one_each, threshold - MARGIN, threshold + MARGIN)
+    edges = keep(edges.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("estimate").alias("estimate")))
+    likely = edges.select("a", "b")
+    if not large.isEmpty():
+        likely = likely.union(edges_across(members, large, one_each, likely, threshold - MARGIN))
     sure = edges.filter(F.col("estimate") >= threshold + MARGIN).select("a", "b")
     close = edges.filter(F.col("estimate") < threshold + MARGIN)
     ids = keep(close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct())
@@ -405,7 +425,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
         .filter(jaccard("set_a", "set_b") >= threshold).select("a", "b")
     links = keep(copies.union(sure).union(checked))
     classes = components(links)
-    missed = missed_links(texts, edges.select("a", "b"), classes, threshold)
+    missed = missed_links(texts, likely, classes, threshold)
     return classes if missed.isEmpty() else components(links.union(missed))
 
 

@@ -204,6 +204,24 @@ def test_large_buckets_lose_no_copy_of_a_common_source(spark, monkeypatch):
     assert rows == {i + 1: 1 for i in range(250)} | {i: i for i, _ in alone}
 
 
+def test_members_of_large_buckets_meet_beyond_their_neighbours(spark, monkeypatch):
+    """Each outer text is near one close copy only, whose own neighbours are too far from it."""
+    monkeypatch.setattr(near_dedup, "RUN", 32)
+    rng, source, texts = random.Random(17), prose(300, 400), []
+    for i in range(400):
+        changed = list(source)
+        for place in rng.sample(range(80), 2):
+            changed[place * 5] = f"copy{i}x{place}"
+        texts.append(" ".join(changed))
+    for i in range(100):
+        changed = texts[i].split()
+        for place in rng.sample([p for p in range(80) if not changed[p * 5].startswith("copy")], 8):
+            changed[place * 5] = f"outer{i}x{place}"
+        texts.append(" ".join(changed))
+    rows = near_dedup.near_dedup(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == classes_by_brute_force(texts)
+
+
 def test_darts_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     items, a = rng.integers(0, 2**63, 60, dtype=np.uint64), rng.uniform(0.2, 4, 60)
