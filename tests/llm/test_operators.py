@@ -257,6 +257,19 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert rows[i].text == f"{own[i]}\n{own[i]} end" and rows[i].n_removed == 1
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    """Wherever the passage begins, and whatever stands around it."""
+    passage = [" ".join(prose(400 + i, n)) for i, n in enumerate([4, 9, 70, 3, 8, 5, 12, 2, 9, 7])]
+    short = [" ".join(prose(500 + i, 9)) for i in range(6)]
+    own = [[" ".join(prose(600 + 9 * i + k, 5 + k)) for k in range(4)] for i in range(12)]
+    texts = ["\n".join(o[:i % 4] + (short if i % 2 else passage) + o[i % 4:]) for i, o in enumerate(own)] + ["\n".join(["again and again"] * 40)]
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert [rows[i].text for i in (0, 1)] == texts[:2]
+    assert [rows[i].text for i in range(2, 12)] == ["\n".join(o) for o in own[2:]]
+    assert rows[12].text == "\n".join(["again and again"] * 17)
+
+
 def test_shards_hold_each_record_once_and_grow_by_taking_only(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)], "doc_id int, text string")
     assigned = shards.assign_shards(docs, 7)
