@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.llm.decontaminate import find_contaminated
 from ratewise.llm.exact_dedup import exact_dedup
+from ratewise.llm.fill_in_middle import middle_examples, restored_text
 from ratewise.llm.inputs import read, tokenizer_file
 from ratewise.llm.licenses import find_licenses
 from ratewise.llm.line_dedup import remove_repeated_lines
 from ratewise.llm.lm_score import score_by_target
 from ratewise.llm.near_dedup import near_dedup
+from ratewise.llm.nearest import nearest_neighbours
 from ratewise.llm.packing import pack_documents
 from ratewise.llm.quality import score_quality
 from ratewise.llm.shards import assign_shards
@@ -66,3 +68,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document has already."""
     return remove_repeated_lines(read(spark, folder, "documents"))
+
+
+def document_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the example and of the text it restores."""
+    examples = middle_examples(read(spark, folder, "documents"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, as a sample of how well the table's neighbourhoods hold together."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
