@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.vector_tiles import TILE_VALUES, first_by_score, is_finite, matrix, one_row_per_id, search_tiles
+from ratewise.operators.materialize import keep
 
 #: Neighbouring dimensions that share a list.
 STEP = 8
@@ -144,7 +145,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
     pairs = first_by_score(found(queries, ["vec_id", "positive_id", "positive_score"], same_label),
                            ["vec_id"], "positive_id", "positive_score", positives)
     of_anchor = pairs.groupBy("vec_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    hard = found(queries.join(of_anchor, "vec_id"),
+    hard = found(keep(queries.join(of_anchor, "vec_id")),
                  ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"], other_labels)
     return first_by_score(hard, ["anchor_id", "positive_id"], "negative_id", "negative_score", negatives) \
         .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
