@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import reviews as R
+from ratewise.operators.drift import value_counts
 from ratewise.operators.entities import to_long
 from ratewise.operators.materialize import keep
 from ratewise.sources.tables import distinct_by_key, read_table
@@ -40,11 +41,13 @@ def clean_featured(spark: SparkSession, folder: str) -> DataFrame:
     return R.with_split(distinct_by_key(rows.drop(R.TEXT_COL, "clean_text", "summary"), R.ID_COL))
 
 
-def drift_sides(spark: SparkSession, folder: str, features=None):
-    """Long (feature, value) tables: train rows as expected, val and test as actual."""
-    feats = features or R.DRIFT_FEATURES
-    rows = clean_featured(spark, folder)
-    long = keep(to_long(rows, feats, keep=["review_id", "split"]))
-    exp = long.filter(F.col("split") == "train").select("feature", "value")
-    act = long.filter(F.col("split") != "train").select("review_id", "feature", "value")
-    return exp, act
+def drift_values(spark: SparkSession, folder: str, features=None) -> DataFrame:
+    """(expected, feature, value) of every valid review; ``expected`` marks train rows."""
+    rows = clean_featured(spark, folder).withColumn("expected", F.col("split") == "train")
+    return to_long(rows, features or R.DRIFT_FEATURES, keep=["expected"])
+
+
+def drift_sides(spark: SparkSession, folder: str, features=None) -> tuple[DataFrame, DataFrame]:
+    """Counted values (feature, value, cnt) of both sides: train rows as expected, val and test as actual."""
+    counts = keep(value_counts(drift_values(spark, folder, features), ["expected"]))
+    return counts.filter("expected").drop("expected"), counts.filter("NOT expected").drop("expected")

@@ -18,6 +18,8 @@ REVIEWS_SCHEMA = (
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "lexicon": "term STRING, polarity DOUBLE, subjectivity DOUBLE, intensity DOUBLE, kind STRING",
+    "encoder_pieces": "piece STRING, vector ARRAY<DOUBLE>",
+    "encoder_weights": "name STRING, n_cols INT, weights ARRAY<DOUBLE>",
     "request_log": (
         "event_id BIGINT, ts TIMESTAMP, logged_at TIMESTAMP, request_id STRING, method STRING, "
         "endpoint STRING, status INT, duration_sec DOUBLE, error_type STRING, model_name STRING, n_texts INT"

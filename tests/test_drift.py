@@ -115,3 +115,21 @@ def test_density_histogram_integrates_to_one(spark):
 def test_psi_has_a_row_when_the_new_side_is_empty(spark):
     rows = D.psi(long(spark, range(50)), long(spark, [1]).limit(0)).collect()
     assert [(r["feature"], r["n_actual"], r["psi"]) for r in rows] == [("x", 0, 0.0)]
+
+
+def test_an_outlier_leaves_no_bucket_with_most_values(spark):
+    """Buckets follow ranks, so cuts stay exact and cheap however far the largest value lies."""
+    rng = np.random.default_rng(5)
+    values = [*rng.normal(size=3000).tolist(), 1e300, -1e300]
+    counted = D.value_counts(long(spark, values))
+    levels = [k / D.BUCKETS for k in range(1, D.BUCKETS)]
+    edges = np.array(counted.agg(F.percentile_approx("value", levels, 100 * D.BUCKETS)).first()[0])
+    assert np.bincount(np.searchsorted(edges, values)).max() < 3 * len(values) / D.BUCKETS
+    assert [r.cut for r in D.exact_cuts(counted).orderBy("k").collect()] == pytest.approx(brute_cuts(values))
+
+
+def test_counted_and_raw_values_give_the_same_index(spark):
+    e, a = [1, 1, 2, 3, 5, 8, 8, 8, 13, 21, 34, 55] * 5, [2, 3, 3, 8, 60, 13, 1, 1, 9, 9, 9, 4] * 3
+    raw = D.psi(long(spark, e), long(spark, a)).first()
+    assert raw == D.psi(D.value_counts(long(spark, e)), D.value_counts(long(spark, a))).first()
+    assert raw.psi == pytest.approx(brute_psi(e, a, brute_cuts(e)), rel=1e-9)

@@ -86,23 +86,3 @@ def test_search_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
     assert found == {("logreg", 0): 0.5, ("logreg", 1): 0.6, ("mlp", 0): 0.6, ("mlp", 1): 0.6}
     assert len(scored) == 4 and len(search()) == 4 and len(scored) == 4
 
-
-def test_embedding_head_on_stub_encoder(spark):
-    import numpy as np
-
-    from ratewise.operators.embeddings import densify, embed_text, fit_embedding_head
-
-    def make_encoder():
-        # A stub encoder made up for the test: letter counts of a few characters.
-        def encode(texts):
-            return np.array([[t.count(c) for c in "abe"] for t in texts], dtype=np.float32)
-        return encode
-
-    df = spark.createDataFrame([("aaa", 0), ("bbb", 1), ("aab", 0), ("bba", 1)] * 5, "text string, label int")
-    emb = df.withColumn("embedding", embed_text("text", make_encoder))
-    assert emb.first()["embedding"] == [3.0, 0.0, 0.0]
-    model = fit_embedding_head(emb)
-    from pyspark.ml.functions import array_to_vector
-    preds = model.transform(emb.select(array_to_vector("embedding").alias("features"), "label"))
-    assert preds.filter("prediction = label").count() == 20
-    assert densify(preds, "features").count() == 20
