@@ -79,19 +79,6 @@ def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_by_key(read_table(spark, folder, "reviews"), "review_id")
 
 
-def read_reviews_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a raw CSV export: header line, '"' as quote and escape, line breaks inside fields.
-
-    A multi-line CSV file cannot be split, so each file is read by one task;
-    callers should repartition before heavy work.  A leading unnamed index
-    column is dropped.
-    """
-    reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("quote", '"').option("escape", '"'))
-    df = reader.schema(schema).csv(path) if schema else reader.csv(path)
-    return drop_index_column(df)
-
-
 def drop_index_column(df: DataFrame) -> DataFrame:
     """Drop the first column when it is an unnamed index ('', '_c0' or 'Unnamed...')."""
     if not df.columns:
