@@ -3,14 +3,14 @@
 The right singular vectors come from ``RowMatrix.computeSVD`` over the
 training rows (distributed Gramian-vector products; only the k x terms
 directions reach the driver).  Each direction's sign is fixed so its
-largest-magnitude loading is positive.  Projections are computed in long form:
-(review, term, weight) joined with (term, component, loading), summed per
-review and component, so no document vector is collected.
+largest-magnitude loading is positive.  A review is projected inside its row:
+the directions go to every task, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -34,17 +34,23 @@ def directions_table(spark: SparkSession, v: np.ndarray, terms: list[str]) -> Da
     return spark.createDataFrame(rows, "term_index int, term string, component int, loading double")
 
 
-def project(long_weights: DataFrame, directions: DataFrame, ids: DataFrame, k: int,
-            key: str = "review_id") -> DataFrame:
-    """(key, component, value) for every id and component; ids without terms get 0.
+def project(rows: DataFrame, col: str, v: np.ndarray, key: str = "review_id") -> DataFrame:
+    """(key, component, value) for every component: the vector in ``col`` times the directions, inside its row."""
+    shared = rows.sparkSession.sparkContext.broadcast(v)
 
-    The directions table has at most terms x k rows, so it is broadcast.
-    """
-    dots = (long_weights.join(F.broadcast(directions.select("term_index", "component", "loading")), "term_index")
-                        .groupBy(key, "component").agg(F.sum(F.col("weight") * F.col("loading")).alias("value")))
-    grid = ids.select(key, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("component"))
-    return (grid.join(dots, [key, "component"], "left")
-                .select(key, F.col("component").cast("int"), F.coalesce("value", F.lit(0.0)).alias("value")))
+    @F.arrow_udf("array<double>")
+    def dot(terms: pa.Array, weights: pa.Array) -> pa.Array:
+        sizes = np.diff(np.asarray(terms.offsets))
+        out, row = np.zeros((len(terms), shared.value.shape[1])), np.repeat(np.arange(len(sizes)), sizes)
+        parts = shared.value[np.asarray(terms.flatten())] * np.asarray(weights.flatten())[:, None]
+        filled = np.flatnonzero(sizes)
+        if len(filled):
+            out[filled] = np.add.reduceat(parts, np.searchsorted(row, filled), axis=0)
+        ends = np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel()))
+
+    sparse = F.unwrap_udt(col)
+    return rows.select(key, F.posexplode(dot(sparse["indices"], sparse["values"])).alias("component", "value"))
 
 
 def component_names(directions: DataFrame, top: int = 3) -> DataFrame:

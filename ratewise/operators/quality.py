@@ -149,24 +149,34 @@ def row_findings(df: DataFrame, rule_sets: list[str], rules: ReviewSchemaRules =
     return rows
 
 
+def distinct_rows(df: DataFrame, cols: list[str], group_cols: list[str]) -> DataFrame:
+    """(group..., d): number of different rows by ``cols``.
+
+    Rows are told apart by 128 bits of hashes, so no text is shuffled but that of
+    rows whose hashes repeat; those are compared whole.
+    """
+    prints = {"__high": F.xxhash64(*cols), "__low": F.xxhash64(F.lit(1), *cols)}
+    marked = df.select(*group_cols, *cols).withColumns(prints)
+    counts = marked.groupBy(*group_cols, *prints).agg(F.count(F.lit(1)).alias("__n"))
+    single = counts.filter("__n = 1").groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d"))
+    repeated = marked.join(counts.filter("__n > 1"), [*group_cols, *prints], "left_semi").drop(*prints).distinct()
+    return single.unionByName(repeated.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("d"))) \
+        .groupBy(*group_cols).agg(F.sum("d").alias("d"))
+
+
 def duplicate_findings(df: DataFrame, id_col: str = "review_id",
                        group_cols: list[str] | None = None) -> DataFrame:
     """'repeated_lines' (rows minus distinct rows) and 'duplicate_rows' (same, ignoring the id)."""
-    user_g = group_cols or []
-    cols = [c for c in df.columns if c not in user_g]
-    content = [c for c in cols if c != id_col]
-    if not user_g:
-        df = df.withColumn("__all", F.lit(0))
-    g = user_g or ["__all"]
+    cols = [c for c in df.columns if c not in (group_cols or [])]
+    g = group_cols or ["__all"]
+    df = df if group_cols else df.withColumn("__all", F.lit(0))
     rows = df.groupBy(*g).agg(F.count(F.lit(1)).alias("rows"))
-    lines = df.select(*g, *cols).distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("d_lines"))
-    contents = df.select(*g, *content).distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("d_content"))
-    j = rows.join(lines, g, "left").join(contents, g, "left")
-    g = user_g
-    return j.select(*g, F.explode(F.array(
+    lines = distinct_rows(df, cols, g).withColumnRenamed("d", "d_lines")
+    contents = distinct_rows(df, [c for c in cols if c != id_col], g).withColumnRenamed("d", "d_content")
+    return rows.join(lines, g, "left").join(contents, g, "left").select(*(group_cols or []), F.explode(F.array(
         _finding("repeated_lines", None, "warning", F.col("rows") - F.col("d_lines")),
         _finding("duplicate_rows", None, "warning", F.col("rows") - F.col("d_content")))).alias("f")
-    ).select(*g, "f.*")
+    ).select(*(group_cols or []), "f.*")
 
 
 def table_profile(df: DataFrame, text_col: str = "reviewText") -> DataFrame:

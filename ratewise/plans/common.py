@@ -8,6 +8,8 @@ from ratewise.operators import reviews as R
 from ratewise.operators.drift import value_counts
 from ratewise.operators.entities import to_long
 from ratewise.operators.materialize import keep
+from ratewise.session import scratch_path
+from ratewise.sources.splits import write_report
 from ratewise.sources.tables import distinct_by_key, read_table
 
 
@@ -51,3 +53,10 @@ def drift_sides(spark: SparkSession, folder: str, features=None) -> tuple[DataFr
     """Counted values (feature, value, cnt) of both sides: train rows as expected, val and test as actual."""
     counts = keep(value_counts(drift_values(spark, folder, features), ["expected"]))
     return counts.filter("expected").drop("expected"), counts.filter("NOT expected").drop("expected")
+
+
+def reported(report: DataFrame, name: str, out: str | None = None, fmt: str = "json") -> DataFrame:
+    """``report``, after writing it to ``out``; by default to a new folder beside the checkpoints."""
+    report = keep(report)
+    write_report(report, out or scratch_path(report.sparkSession, name), fmt)
+    return report

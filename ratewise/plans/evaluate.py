@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import evaluate as Ev
+from ratewise.plans.common import reported
 from ratewise.sources.tables import distinct_by_key, read_table
 
 GROUP = ["version_id", "split"]
@@ -44,12 +45,12 @@ def pr_micro_job(spark: SparkSession, folder: str) -> DataFrame:
     return Ev.average_precision_micro(_test_pairs(spark, folder), ["version_id"])
 
 
-def misclassified_job(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
-    """Up to 200 wrong test predictions per version (smallest ids) with their review text."""
+def misclassified_job(spark: SparkSession, folder: str, n: int = 200, out: str | None = None) -> DataFrame:
+    """Up to 200 wrong test predictions per version (smallest ids) with their review text, also written to ``out`` as CSV."""
     test = _preds(spark, folder).filter(F.col("split") == "test")
     wrong = Ev.first_wrong(test, ["version_id"], "review_id", n)
     wanted = wrong.select("review_id").distinct()
     texts = read_table(spark, folder, "reviews").select("review_id", "reviewText").join(wanted, "review_id", "left_semi")
     texts = distinct_by_key(texts, "review_id")
-    return wrong.join(texts, "review_id", "left").select(
-        "version_id", "review_id", "label", "prediction", "reviewText")
+    found = wrong.join(texts, "review_id", "left").select("version_id", "review_id", "label", "prediction", "reviewText")
+    return reported(found, "misclassified", out, "csv")

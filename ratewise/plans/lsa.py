@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -12,34 +13,33 @@ from ratewise.operators import vectorize as V
 from ratewise.operators.materialize import keep
 from ratewise.plans.text import ENGLISH_STOP_WORDS
 from ratewise.plans.vectors import model_rows
+from ratewise.session import scratch_path
 
 DEFAULT_COMPONENTS = 100
 
 
-def _fit(spark: SparkSession, folder: str, k: int, size: int = V.TFIDF_DEFAULT_TERMS):
-    """Rows, long-form unit TF-IDF of all rows, fitted directions and the effective k."""
+def fit_lsa(spark: SparkSession, folder: str, k: int, out: str | None = None,
+            size: int = V.TFIDF_DEFAULT_TERMS) -> tuple[DataFrame, np.ndarray, DataFrame]:
+    """(review_id, tfidf) of all valid reviews, the fitted directions as a matrix, and as the table written to ``out``."""
     rows = model_rows(spark, folder)
-    train = rows.filter(F.col("split") == "train")
-    state = Fe.fit_design(train, ENGLISH_STOP_WORDS, size=size)
-    idf = spark.createDataFrame([(i, t, w) for i, (t, w) in enumerate(zip(state.vocabulary, state.idf))],
-                                "term_index int, term string, idf double")
-    long = keep(V.l2_normalise(V.weighted(V.vocabulary_counts(V.term_counts(rows, "terms"), idf), idf)))
-    cv = CountVectorizerModel.from_vocabulary(state.vocabulary, inputCol="terms", outputCol="__tf")
-    x = ElementwiseProduct(scalingVec=DenseVector(state.idf), inputCol="__tf", outputCol="__w").transform(
-        cv.transform(train))
-    x = keep(Normalizer(p=2.0, inputCol="__w", outputCol="__x").transform(x).select("__x"))
-    k = max(1, min(k, x.count() - 1, len(state.vocabulary) - 1))
-    v, _ = L.fit_directions(spark, x, "__x", k)
-    return rows, long, L.directions_table(spark, v, state.vocabulary), k
-
-
-def lsa_project_job(spark: SparkSession, folder: str, k: int = DEFAULT_COMPONENTS) -> DataFrame:
-    """Each valid review's TF-IDF vector projected on the leading training singular directions."""
-    rows, long, directions, k = _fit(spark, folder, k)
-    return L.project(long, directions, rows.select("review_id"), k)
+    state = Fe.fit_design(rows.filter(F.col("split") == "train"), ENGLISH_STOP_WORDS, size=size)
+    counts = CountVectorizerModel.from_vocabulary(state.vocabulary, inputCol="terms", outputCol="counts")
+    weights = ElementwiseProduct(scalingVec=DenseVector(state.idf), inputCol="counts", outputCol="weights")
+    vectors = keep(Normalizer(p=2.0, inputCol="weights", outputCol="tfidf").transform(
+        weights.transform(counts.transform(rows))).select("review_id", "split", "tfidf"))
+    train = vectors.filter(F.col("split") == "train")
+    v, _ = L.fit_directions(spark, train, "tfidf", max(1, min(k, train.count() - 1, len(state.vocabulary) - 1)))
+    out = out or scratch_path(spark, "lsa-directions")
+    L.directions_table(spark, v, state.vocabulary).write.parquet(out)
+    return vectors, v, spark.read.parquet(out)
+
+
+def lsa_project_job(spark: SparkSession, folder: str, k: int = DEFAULT_COMPONENTS, out: str | None = None) -> DataFrame:
+    """Each valid review's TF-IDF vector projected on the leading training singular directions, which are saved to ``out``."""
+    vectors, v, _ = fit_lsa(spark, folder, k, out)
+    return L.project(vectors, "tfidf", v)
 
 
 def component_terms_job(spark: SparkSession, folder: str, k: int = DEFAULT_COMPONENTS) -> DataFrame:
     """A name per latent component from its three largest-loading terms."""
-    _, _, directions, _ = _fit(spark, folder, k)
-    return L.component_names(directions)
+    return L.component_names(fit_lsa(spark, folder, k)[2])

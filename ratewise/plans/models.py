@@ -9,19 +9,26 @@ change the fitted state.
 from __future__ import annotations
 
 import json
+import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratewise.operators import evaluate as Ev
 from ratewise.operators import features as Fe
 from ratewise.operators import models as M
+from ratewise.operators.entities import baseline_stats
 from ratewise.operators.materialize import keep
+from ratewise.operators.reviews import DRIFT_FEATURES
 from ratewise.operators.sampling import stratified_folds
+from ratewise.plans.common import reported
 from ratewise.plans.text import ENGLISH_STOP_WORDS
 from ratewise.plans.vectors import model_rows
+from ratewise.session import scratch_path
+from ratewise.sources.bundle import Bundle, save_bundle
 
 PARAMS_TYPE = "map<string,string>"
+log = logging.getLogger(__name__)
 
 
 def _classes(rows: DataFrame) -> list[int]:
@@ -93,7 +100,7 @@ def _params_map(params: dict) -> dict:
     return {k: json.dumps(v) if isinstance(v, (bool, list, dict)) else str(v) for k, v in sorted(params.items())}
 
 
-def holdout_score_job(spark: SparkSession, folder: str, kinds=("logreg", "random_forest")) -> DataFrame:
+def holdout_score_job(spark: SparkSession, folder: str, kinds=M.KINDS) -> DataFrame:
     """Validation macro-F1 of default configurations fitted on the train rows."""
     rows = model_rows(spark, folder)
     out = []
@@ -149,6 +156,7 @@ def search_params(spark: SparkSession, rows: DataFrame, kinds=("logreg", "random
             try:
                 value, state = holdout_macro_f1(rows, kind, params), "COMPLETE"
             except Exception:
+                log.exception("trial %d of %s failed", number, study)
                 value, state = None, "FAIL"
             out.append((study, kind, number, _params_map(params), value, state))
             if trials_path:
@@ -156,9 +164,12 @@ def search_params(spark: SparkSession, rows: DataFrame, kinds=("logreg", "random
     return spark.createDataFrame(out, ddl)
 
 
-def search_params_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Random parameter search per model kind, scored by validation macro-F1."""
-    res = search_params(spark, model_rows(spark, folder))
+def search_params_job(spark: SparkSession, folder: str, trials_path: str | None = None) -> DataFrame:
+    """Random parameter search per model kind, scored by validation macro-F1.
+
+    Trials are kept in a table at ``trials_path``; a search that names the same table goes on where the last one ended.
+    """
+    res = search_params(spark, model_rows(spark, folder), trials_path=trials_path or scratch_path(spark, "trials"))
     return res.select("model_kind", "number", "params", "value", "state")
 
 
@@ -170,23 +181,29 @@ def refit_and_test(rows: DataFrame, kind: str, params: dict | None = None):
     return state, model, classes, pred.withColumnRenamed("overall", "label")
 
 
-def refit_best_job(spark: SparkSession, folder: str, kind: str = "logreg", params: dict | None = None) -> DataFrame:
-    """Refit on train plus validation rows and evaluate once on the test rows."""
-    rows = model_rows(spark, folder)
-    _, _, _, pred = refit_and_test(rows, kind, params or {**M.DEFAULT_PARAMS[kind], **M.DESIGN_DEFAULTS})
-    m = Ev.classification_metrics(pred, [])
+def refit_best_job(spark: SparkSession, folder: str, kind: str = "logreg", params: dict | None = None,
+                   root: str | None = None) -> DataFrame:
+    """Refit on train plus validation rows, evaluate once on the test rows, and save the model as a bundle below ``root``."""
+    rows, params = model_rows(spark, folder), params or {**M.DEFAULT_PARAMS[kind], **M.DESIGN_DEFAULTS}
+    state, model, classes, pred = refit_and_test(rows, kind, params)
+    m = keep(Ev.classification_metrics(pred, []))
+    sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+    metrics = {f"test_{name}": m.first()[name] for name in ("accuracy", "macro_f1", "weighted_f1")}
+    baseline = baseline_stats(rows.filter(F.col("split").isin("train", "val")), DRIFT_FEATURES)
+    save_bundle(spark, root or scratch_path(spark, "bundles"),
+                Bundle(kind, params, classes, state, model, metrics, sizes, baseline=baseline))
     return m.select(F.lit(kind).alias("model_kind"), F.col("n").alias("n_test"), "accuracy", "macro_f1",
                     "weighted_f1")
 
 
-def feature_importances_job(spark: SparkSession, folder: str, kind: str = "logreg", k: int = 50) -> DataFrame:
-    """Top 50 design features by mean absolute coefficient (or tree importance)."""
+def feature_importances_job(spark: SparkSession, folder: str, kind: str = "logreg", k: int = 50,
+                            out: str | None = None) -> DataFrame:
+    """Top 50 design features by mean absolute coefficient (or tree importance), also written to ``out`` as JSON."""
     rows = model_rows(spark, folder)
     state, model, _ = fit_on(rows, F.col("split") == "train", kind)
     imp = M.importances(kind, model, state.names)
     df = spark.createDataFrame([(i, n, v) for i, (n, v) in enumerate(imp)],
                                "position int, feature string, importance double")
     top = df.orderBy(F.desc("importance"), F.asc("position")).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("importance"), F.asc("position"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
+    return reported(top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance"), "importances", out)

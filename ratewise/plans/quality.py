@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.functions.hashing import split_label, unit_hash
 from ratewise.operators import quality as Q
+from ratewise.operators.materialize import keep
+from ratewise.session import scratch_path
 from ratewise.sources.tables import read_reviews, read_table
 
 SPLITS = ("train", "val", "test")
@@ -45,9 +47,14 @@ def table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return Q.table_profile(_raw(spark, folder))
 
 
-def quarantine_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted flag and every reason a review is held back."""
-    return Q.quarantine(read_reviews(spark, folder)).select("review_id", "accepted", "reasons")
+def quarantine_reviews_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Accepted flag and every reason a review is held back.
+
+    Accepted reviews go to ``out``/clean, the others with their reasons to ``out``/quarantine.
+    """
+    marked, out = keep(Q.quarantine(read_reviews(spark, folder))), out or scratch_path(spark, "quarantine")
+    Q.write_quarantine(marked, f"{out}/clean", f"{out}/quarantine")
+    return marked.select("review_id", "accepted", "reasons")
 
 
 def _stand_in_splits(spark, folder):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators import trials as Tr
 from ratewise.sources import runlog as RL
+from ratewise.plans.common import reported
 from ratewise.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def select_best_job(spark: SparkSession, folder: str) -> DataFrame:
     return Tr.select_best(read_table(spark, folder, "trials"), read_table(spark, folder, "model_versions"))
 
 
-def top_trials_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The 20 best scored trials of the winning study with their parameters."""
+def top_trials_job(spark: SparkSession, folder: str, k: int = 20, out: str | None = None) -> DataFrame:
+    """The 20 best scored trials of the winning study with their parameters, also written to ``out`` as JSON."""
     trials = read_table(spark, folder, "trials")
-    return Tr.top_trials(trials, Tr.best_trial(trials), k)
+    return reported(Tr.top_trials(trials, Tr.best_trial(trials), k), "top-trials", out)

@@ -23,7 +23,7 @@ from ratewise.session import scratch_path
 from ratewise.sources import bundle as B
 from ratewise.sources.requests import parse_requests
 from ratewise.sources.tables import read_table
-from ratewise.operators.materialize import checkpoint_dir
+from ratewise.operators.materialize import keep
 
 
 def train_bundle(spark: SparkSession, folder: str, kind: str = "logreg", params: dict | None = None) -> B.Bundle:
@@ -37,7 +37,12 @@ def train_bundle(spark: SparkSession, folder: str, kind: str = "logreg", params:
     metrics = {"test_accuracy": m["accuracy"], "test_macro_f1": m["macro_f1"],
                "test_weighted_f1": m["weighted_f1"]} if m else {}
     sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
-    return B.Bundle(kind, params, classes, state, model, metrics, sizes)
+    return B.Bundle(kind, params, classes, state, model, metrics, sizes, baseline=training_baseline(rows, "train"))
+
+
+def training_baseline(rows: DataFrame, *splits: str) -> DataFrame:
+    """Statistics of the text features over the rows a model was fitted on, to judge later input by."""
+    return E.baseline_stats(rows.filter(F.col("split").isin(*splits)), DRIFT_FEATURES)
 
 
 def score_texts(accepted_features: DataFrame, bundle: B.Bundle, key_cols=("req_id", "position")) -> DataFrame:
@@ -51,43 +56,37 @@ def score_texts(accepted_features: DataFrame, bundle: B.Bundle, key_cols=("req_i
 
 def scored_requests(spark: SparkSession, requests: DataFrame, lexicon: DataFrame, bundle: B.Bundle):
     """(predictions, rejects) for a table of raw payloads."""
-    parsed = parse_requests(requests)
-    rejects = Rq.reject_requests(requests)
-    feats = Rq.scoring_features(Rq.accepted_texts(parsed, rejects), lexicon)
-    rows = feats.join(parsed.select("req_id", "position", "text"), ["req_id", "position"])
-    return score_texts(rows, bundle), rejects
+    rejects = keep(Rq.reject_requests(requests))
+    accepted = Rq.accepted_texts(parse_requests(requests), rejects)
+    return score_texts(Rq.scoring_features(accepted, lexicon, extra=("text",)), bundle), rejects
 
 
-def score_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels and class probabilities for accepted payload texts from a model fitted here."""
-    bundle = train_bundle(spark, folder)
-    preds, _ = scored_requests(spark, read_table(spark, folder, "scoring_requests"),
-                               read_table(spark, folder, "lexicon"), bundle)
-    return preds
+def write_scores(predictions: DataFrame, rejects: DataFrame, out: str) -> DataFrame:
+    """Write both tables below ``out``, rejects with their reasons; returns the written predictions."""
+    predictions.write.mode("overwrite").parquet(f"{out.rstrip('/')}/predictions")
+    rejects.write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejects")
+    return predictions.sparkSession.read.parquet(f"{out.rstrip('/')}/predictions")
+
+
+def score_batch_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Labels and class probabilities for accepted payload texts from a model fitted here, written with the rejects to ``out``."""
+    scored = scored_requests(spark, read_table(spark, folder, "scoring_requests"), read_table(spark, folder, "lexicon"),
+                             train_bundle(spark, folder))
+    return write_scores(*scored, out or scratch_path(spark, "score-batch"))
 
 
 def score_requests(spark: SparkSession, requests: DataFrame, lexicon: DataFrame, bundle_path: str,
                    out: str) -> DataFrame:
     """Batch job: score with the saved bundle; write predictions and rejects under ``out``."""
     bundle = B.load_bundle(spark, bundle_path)
-    preds, rejects = scored_requests(spark, requests, lexicon, bundle)
-    preds.write.mode("overwrite").parquet(f"{out.rstrip('/')}/predictions")
-    rejects.write.mode("overwrite").parquet(f"{out.rstrip('/')}/rejects")
-    return spark.read.parquet(f"{out.rstrip('/')}/predictions")
-
-
-def _work_dir(spark: SparkSession, purpose: str) -> str:
-    checkpoint_dir(spark)
-    return scratch_path(spark, purpose)
+    return write_scores(*scored_requests(spark, requests, lexicon, bundle), out)
 
 
 def model_bundle_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save as a versioned bundle, load it back; one row describing the loaded bundle."""
     bundle = train_bundle(spark, folder)
-    rows = model_rows(spark, folder).filter(F.col("split") == "train")
-    baseline = E.baseline_stats(rows, DRIFT_FEATURES)
-    root = _work_dir(spark, "bundles")
-    path = B.save_bundle(spark, root, bundle, baseline)
+    root = scratch_path(spark, "bundles")
+    path = B.save_bundle(spark, root, bundle)
     loaded = B.load_bundle(spark, path)
     import json
     return spark.createDataFrame([(path, loaded.kind, json.dumps(loaded.params, sort_keys=True),
@@ -101,7 +100,7 @@ def model_bundle_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch scoring with a saved bundle; predictions and rejects written, predictions returned."""
     bundle = train_bundle(spark, folder)
-    root = _work_dir(spark, "score-requests")
+    root = scratch_path(spark, "score-requests")
     path = B.save_bundle(spark, f"{root}/bundles", bundle)
     return score_requests(spark, read_table(spark, folder, "scoring_requests"),
                           read_table(spark, folder, "lexicon"), path, f"{root}/out")
@@ -127,7 +126,8 @@ def train_best(spark: SparkSession, folder: str, root: str, kinds=("logreg", "ra
     metrics = {"val_macro_f1": best["value"], "test_accuracy": m["accuracy"], "test_macro_f1": m["macro_f1"],
                "test_weighted_f1": m["weighted_f1"]}
     sizes = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
-    path = B.save_bundle(spark, root, B.Bundle(kind, params, classes, state, model, metrics, sizes))
+    path = B.save_bundle(spark, root, B.Bundle(kind, params, classes, state, model, metrics, sizes,
+                                                  baseline=training_baseline(rows, "train", "val")))
     return spark.createDataFrame(
         [(kind, json.dumps(params, sort_keys=True), best["value"], m["accuracy"], m["macro_f1"],
           m["weighted_f1"], path)],
@@ -147,4 +147,4 @@ def _number(v: str):
 
 def train_best_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tune each kind, pick the best, refit on train plus validation, test once, save the bundle."""
-    return train_best(spark, folder, _work_dir(spark, "train-best"))
+    return train_best(spark, folder, scratch_path(spark, "train-best"))

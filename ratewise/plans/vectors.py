@@ -12,6 +12,7 @@ from ratewise.operators import vectorize as V
 from ratewise.operators.materialize import keep
 from ratewise.plans.common import valid_split
 from ratewise.plans.text import ENGLISH_STOP_WORDS
+from ratewise.session import scratch_path
 from ratewise.sources.tables import read_table
 
 
@@ -35,12 +36,14 @@ def count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     return V.vocabulary_counts(counts, vocab, V.COUNT_MIN_TF)
 
 
-def idf_weights_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Vocabulary counts weighted by unsmoothed train IDF."""
+def idf_weights_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Vocabulary counts weighted by unsmoothed train IDF; the fitted weights (term_index, term, idf) are saved to ``out``."""
     docs, counts, vocab = _count_state(spark, folder)
     m = docs.filter(F.col("split") == "train").count()
     vc = V.vocabulary_counts(counts, vocab, V.COUNT_MIN_TF)
-    return V.weighted(vc, V.unsmoothed_idf(vocab, m)).select("review_id", "term_index", "weight")
+    out = out or scratch_path(spark, "idf-weights")
+    V.unsmoothed_idf(vocab, m).write.parquet(out)
+    return V.weighted(vc, spark.read.parquet(out)).select("review_id", "term_index", "weight")
 
 
 def model_rows(spark: SparkSession, folder: str, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:

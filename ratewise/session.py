@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from ratewise.operators.materialize import checkpoint_dir
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -37,14 +39,12 @@ def build_session(master: str | None = None, app_name: str = "ratewise",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; a local session without one gets a new folder.
 
     Jobs write lineage-cutting tables and stream progress below it, so it must
     be storage every executor can reach.  Raises when it is not configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = checkpoint_dir(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root

@@ -12,7 +12,7 @@ storage the cluster reaches.  Bundles are numbered ``v<n>`` under a root.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (LogisticRegressionModel, MultilayerPerceptronClassificationModel,
                                        OneVsRestModel, RandomForestClassificationModel)
@@ -44,6 +44,9 @@ class Bundle:
     metrics: dict
     split_sizes: dict
     path: str | None = None
+    baseline: DataFrame | None = None
+    input_schema: dict = field(default_factory=lambda: dict(INPUT_SCHEMA))
+    output_schema: dict = field(default_factory=lambda: dict(OUTPUT_SCHEMA))
 
 
 def next_version(spark: SparkSession, root: str) -> str:
@@ -57,23 +60,26 @@ def next_version(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/v{n}"
 
 
-def save_bundle(spark: SparkSession, root: str, bundle: Bundle, baseline: DataFrame | None = None) -> str:
+def save_bundle(spark: SparkSession, root: str, bundle: Bundle) -> str:
     """Write ``bundle`` as the next version under ``root``; returns its path."""
     path = next_version(spark, root)
     bundle.model.write().overwrite().save(f"{path}/model")
     meta = {"kind": bundle.kind, "params": bundle.params, "classes": bundle.classes,
-            "state": bundle.state.to_dict(), "input_schema": INPUT_SCHEMA, "output_schema": OUTPUT_SCHEMA,
+            "state": bundle.state.to_dict(), "input_schema": bundle.input_schema, "output_schema": bundle.output_schema,
             "metrics": bundle.metrics, "split_sizes": bundle.split_sizes}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
         f"{path}/meta")
-    if baseline is not None:
-        baseline.write.mode("overwrite").parquet(f"{path}/baseline")
+    if bundle.baseline is not None:
+        bundle.baseline.write.mode("overwrite").parquet(f"{path}/baseline")
     bundle.path = path
     return path
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
+    """The bundle as it was saved; ``baseline`` is null only if it was saved without one."""
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     model = MODEL_CLASSES[meta["kind"]].load(f"{path}/model")
+    fs, saved = filesystem(spark, f"{path}/baseline")
+    baseline = spark.read.parquet(f"{path}/baseline") if fs.exists(saved) else None
     return Bundle(meta["kind"], meta["params"], meta["classes"], DesignState(**meta["state"]), model,
-                  meta["metrics"], meta["split_sizes"], path)
+                  meta["metrics"], meta["split_sizes"], path, baseline, meta["input_schema"], meta["output_schema"])

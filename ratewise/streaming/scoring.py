@@ -29,9 +29,11 @@ def start(spark: SparkSession, source: str, lexicon: DataFrame, bundle_path: str
     root = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         preds, rejects = scored_requests(spark, batch, lex, bundle)
         preds.write.mode("overwrite").parquet(f"{root}/predictions/batch={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
+        batch.unpersist()
 
     writer = reqs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -133,3 +133,10 @@ def test_counted_and_raw_values_give_the_same_index(spark):
     raw = D.psi(long(spark, e), long(spark, a)).first()
     assert raw == D.psi(D.value_counts(long(spark, e)), D.value_counts(long(spark, a))).first()
     assert raw.psi == pytest.approx(brute_psi(e, a, brute_cuts(e)), rel=1e-9)
+
+
+def test_baseline_skips_nulls_and_nan(spark):
+    from ratewise.operators.entities import baseline_stats
+    rows = spark.createDataFrame([(1.0, 5), (3.0, None), (float("nan"), None), (None, None)], "a double, b int")
+    found = {r.feature: tuple(r)[1:] for r in baseline_stats(rows, ["a", "b"]).collect()}
+    assert found == {"a": (2, 2.0, pytest.approx(2 ** 0.5), 1.0, 3.0), "b": (1, 5.0, None, 5.0, 5.0)}

@@ -86,3 +86,19 @@ def test_search_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
     assert found == {("logreg", 0): 0.5, ("logreg", 1): 0.6, ("mlp", 0): 0.6, ("mlp", 1): 0.6}
     assert len(scored) == 4 and len(search()) == 4 and len(scored) == 4
 
+
+
+def test_importances_are_ranked_and_written(spark, small, tmp_dir):
+    from ratewise.plans.models import feature_importances_job
+    for kind in ("logreg", "random_forest"):
+        found = feature_importances_job(spark, small, kind, out=f"{tmp_dir}/{kind}").orderBy("rank").collect()
+        values = [r.importance for r in found]
+        assert [r["rank"] for r in found] == list(range(1, 51)) and values == sorted(values, reverse=True) and values[-1] >= 0
+        assert spark.read.json(f"{tmp_dir}/{kind}").count() == 50
+
+
+def test_refit_is_saved_with_its_baseline(spark, small, tmp_dir):
+    from ratewise.plans.models import refit_best_job
+    row = refit_best_job(spark, small, root=tmp_dir).first()
+    bundle = B.load_bundle(spark, f"{tmp_dir}/v0")
+    assert bundle.metrics["test_macro_f1"] == pytest.approx(row["macro_f1"]) and bundle.baseline.count() == 5

@@ -74,3 +74,41 @@ def test_validation_of_unequal_splits(spark, small):
     by_split = {s: {(r["check"], r["column"]) for r in found if r["split"] == s} for s in ("val", "test")}
     assert by_split["test"] == {("missing_split", None), ("verdict", None)}
     assert any(column == "reviewText" for _, column in by_split["val"])
+
+
+def test_table_profile(spark):
+    found = {r["column"]: tuple(r)[1:] for r in Q.table_profile(spark.createDataFrame(ROWS, DDL)).collect()}
+    assert found == {"review_id": ("bigint", 7, 0, None, None, None), "overall": ("int", 7, 1, None, None, None),
+                     "reviewerID": ("string", 7, 0, None, None, None),
+                     "reviewText": ("string", 7, 1, 0, 9, (0 + 3 + 3 + 9 * 3) / 6)}
+
+
+def test_schemas_and_label_shares_against_the_first_split(spark):
+    df = spark.createDataFrame(ROWS, DDL)
+    found = Q.compare_schemas(spark, {"train": df, "val": df.drop("overall"), "test": df.withColumn("source", df.review_id)})
+    assert {tuple(r) for r in found.collect()} == {("val", "missing_column", "overall", "warning", 1),
+                                                   ("test", "extra_column", "source", "warning", 1)}
+    labels = [("train", 1)] * 3 + [("train", 5)] * 7 + [("val", 1)] + [("val", 5)] * 3 + [("test", 5), ("test", 4), ("test", None)]
+    shares = {(r["split"], r["overall"]): (round(r["diff"], 9), r["flagged"]) for r in
+              Q.compare_label_shares(spark.createDataFrame(labels, "split string, overall int"), "train").collect()}
+    assert shares == {("val", 1): (0.05, False), ("val", 5): (0.05, False), ("test", 5): (0.2, True)}
+
+
+def test_outliers_lie_beyond_three_deviations(spark):
+    base = spark.createDataFrame([("x", 10.0, 2.0), ("flat", 1.0, 0.0), ("one", 1.0, None)], "feature string, mean double, std double")
+    rows = [(i, f, v) for i, (f, v) in enumerate([("x", 16.0), ("x", 16.1), ("x", 3.9), ("x", 4.0), ("flat", 99.0), ("one", 99.0)])]
+    found = Q.flag_outliers(spark.createDataFrame(rows, "review_id int, feature string, value double"), base).collect()
+    assert {r.review_id for r in found} == {1, 2}
+
+
+def test_duplicates_compare_rows_whole(spark):
+    """Nulls in different columns hash alike but are different rows."""
+    rows = [(1, None, "a"), (2, "a", None), (3, "a", None), (3, "a", None), (4, "long text " * 50, "b"), (5, "long text " * 50, "b")]
+    df = spark.createDataFrame(rows, "review_id int, reviewText string, reviewerID string")
+    assert findings(Q.duplicate_findings(df)) == {("repeated_lines", None): 1, ("duplicate_rows", None): 3}
+
+
+def test_quarantined_reviews_are_written_with_reasons(spark, tmp_dir):
+    counts = Q.write_quarantine(Q.quarantine(spark.createDataFrame(ROWS, DDL)), f"{tmp_dir}/clean", f"{tmp_dir}/held")
+    assert {r.reason: r.n for r in counts.collect()} == {"null_text": 1, "empty_text": 3, "label_out_of_range": 2, "null_label": 1}
+    assert spark.read.parquet(f"{tmp_dir}/clean").count() == 2 and "reasons" in spark.read.parquet(f"{tmp_dir}/held").columns

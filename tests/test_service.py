@@ -59,3 +59,10 @@ def test_sliding_windows_hold_each_event_five_times(spark):
     rows = [(1, T0 + dt.timedelta(seconds=30), "/p", "GET", 200, 0.1, "rate_limited")]
     mix = Sv.error_mix(log(spark, rows)).collect()
     assert len(mix) == 5 and all(r["per_second"] == pytest.approx(1 / 300) for r in mix)
+
+
+def test_confidence_histogram_is_cumulative(spark):
+    at = dt.datetime(2026, 3, 2, 0, 0, 30)
+    rows = [(at, [0.45, 0.3]), (at, [0.1, 0.9]), (at, [0.05, 0.95]), (at, [1.0]), (at, None), (at + dt.timedelta(minutes=1), None)]
+    found = Sv.confidence_histogram(spark.createDataFrame(rows, "ts timestamp, probs array<double>")).collect()
+    assert {r.le: r.n for r in found} == {0.5: 1, 0.6: 1, 0.7: 1, 0.8: 1, 0.9: 2, 0.95: 3, 0.98: 3, 0.99: 3, 1.0: 4, float("inf"): 4}

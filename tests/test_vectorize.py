@@ -41,3 +41,33 @@ def test_unit_length_tfidf_equals_a_plain_count(spark):
         wanted |= {(i, t): w / norm for t, w in weights.items()}
     assert n == len(DOCS) and found.keys() == wanted.keys()
     assert all(math.isclose(found[k], wanted[k], rel_tol=1e-9) for k in wanted)
+
+
+def test_unsmoothed_weights_are_saved(spark, small, tmp_dir):
+    from ratewise.plans.vectors import count_vectors_job, idf_weights_job
+    weights = {(r.review_id, r.term_index): r.weight for r in idf_weights_job(spark, small, f"{tmp_dir}/idf").collect()}
+    saved = {r.term_index: r.idf for r in spark.read.parquet(f"{tmp_dir}/idf").collect()}
+    counts = {(r.review_id, r.term_index): r["count"] for r in count_vectors_job(spark, small).collect()}
+    assert weights.keys() == counts.keys() and len(weights) > 0
+    assert all(math.isclose(w, counts[k] * saved[k[1]], abs_tol=1e-12) and w >= 0 for k, w in weights.items())
+
+
+def test_unsmoothed_idf_by_hand(spark):
+    vocabulary = spark.createDataFrame([("a", 0, 3), ("b", 1, 9)], "term string, term_index int, df long")
+    assert {r.term: round(r.idf, 9) for r in vectorize.unsmoothed_idf(vocabulary, 9).collect()} == {"a": round(math.log(10 / 4), 9), "b": 0.0}
+
+
+def test_design_blocks(spark, small):
+    """Numeric columns are standard on train rows; text blocks have the length of their weight."""
+    from pyspark.sql import functions as F
+    from ratewise.plans.vectors import assemble_weighted_job, impute_scale_job, model_rows
+    train = model_rows(spark, small).filter("split = 'train'").select("review_id")
+    scaled = impute_scale_job(spark, small).join(train, "review_id").drop("review_id")
+    for name in scaled.columns:
+        mean, std = scaled.agg(F.avg(name), F.stddev_pop(name)).first()
+        assert abs(mean) < 1e-9 and (abs(std - 1) < 1e-9 or std == 0)
+    design = assemble_weighted_job(spark, small)
+    assert design.filter("value = 0").count() == 0
+    numeric = design.agg(F.max("position")).first()[0] - 8
+    lengths = design.filter(F.col("position") < numeric).groupBy("review_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("n"))
+    assert lengths.filter(F.abs(F.col("n") - 0.5) > 1e-9).count() == 0 and lengths.count() > 0
