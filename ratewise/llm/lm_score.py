@@ -1,117 +1,137 @@
 """Cross-entropy difference: does a document read more like chosen text than like the rest of the corpus?
 
 Two word-bigram models, one of the target and one of the background, share one
-hashed vocabulary in which every word has a slot, and one smoothing.  The
-background's counts are scaled to the target's size, so that the models match.
-Each document is scored without its own counts.
+vocabulary, all words of the corpus, and one smoothing.  The background's counts
+are scaled to the target's size, so that the models match.  Each document is
+scored without its own counts.
+
+Every word and every pair of words keeps a count of its own, so the models grow
+with the corpus and no task holds one whole.  The documents lie in parts of
+bounded size.  A part sends its counts to buckets of hashes, where those of all
+parts add up, and gets back the sums of what other parts hold too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.inputs import bounded_broadcast
 from ratewise.llm.words import hash_words, mix
+from ratewise.operators.materialize import keep
 
-WORD_BITS, PAIR_BITS = 18, 20
+#: Text of a part; a longer document is a part by itself.
+PART_BYTES = 8 << 20
 #: Weight of the bigram's own frequency against the word's.
 PAIR_WEIGHT = 0.6
-SLICE_ROWS = 1000
+COUNTS = "hashes array<bigint>, target array<int>, background array<int>"
+
 
+def hash_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words, then of each with the word before it; number of words of each text).
 
-def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(slot of each word, slot of it with the word before, offset of each text); the first word follows a start mark."""
+    Words have even hashes and pairs odd ones.  A text's first word follows a start mark.
+    """
     words, offsets = hash_words(texts)
     before = np.r_[np.uint64(0), words[:-1]] if len(words) else words
     before[offsets[:-1][np.diff(offsets) > 0]] = 0
-    return (words >> np.uint64(64 - WORD_BITS)).astype(np.int64), \
-        (mix(before * np.uint64(3) + words) >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS), offsets
-
-
-def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, is_target) to (slot, count in the target, count in the background), once per task."""
-    counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.int64)
-    for batch in batches:
-        words, pairs, offsets = slots(batch.column(1))
-        target = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), np.diff(offsets))
-        for side, chosen in enumerate((target, ~target)):
-            for found in (words, pairs):
-                counts[side] += np.bincount(found[chosen], minlength=counts.shape[1])
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[0, used]), pa.array(counts[1, used])],
-                                     names=["slot", "target", "background"])
-
-
-@dataclass
-class PairModel:
-    """Both models' counts by slot, the background's scaled to the target's total."""
-
-    counts: np.ndarray
-    scale: float
-
-    def losses(self, texts: pa.Array, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(words of each text, its mean loss per word under the target and the background model)."""
-        words, pairs, offsets = slots(texts)
-        sizes = np.diff(offsets)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        own = {}
-        for name, found in (("word", words), ("pair", pairs)):
-            _, where, many = np.unique(owner << 22 | found, return_inverse=True, return_counts=True)
-            own[name] = many[where]
-        first = offsets[:-1][sizes > 0]
-        out = np.zeros((2, len(sizes)))
-        for side in (0, 1):
-            unit = self.scale if side else 1.0
-            mine = (target[owner] == (side == 0)) * unit
-            word = self.counts[side][words] - own["word"] * mine
-            pair = self.counts[side][pairs] - own["pair"] * mine
-            total = self.counts[0][:1 << WORD_BITS].sum()
-            alone = (np.maximum(word, 0) + 0.5) / (total + 0.5 * (1 << WORD_BITS))
-            context = np.r_[0.0, np.maximum(word, 0)[:-1]] if len(word) else word
-            context[first] = 0
-            together = np.minimum(np.maximum(pair, 0) / np.maximum(context, 1), 1)
-            loss = -np.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone)
-            out[side] = np.bincount(owner, loss, len(sizes)) / np.maximum(sizes, 1)
-        return sizes, out
-
-
-def fit_pair_model(marked: DataFrame) -> PairModel:
-    """Count all texts of ``marked`` (doc_id, text, is_target); the sums have one row for each slot at most."""
-    sums = marked.mapInArrow(count_slots, "slot int, target bigint, background bigint") \
-        .groupBy("slot").agg(F.sum("target").cast("float").alias("target"), F.sum("background").cast("float").alias("background")).toArrow()
-    counts = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)), np.float32)
-    for side, name in enumerate(("target", "background")):
-        counts[side, sums["slot"].to_numpy()] = sums[name].to_numpy()
-    totals = counts[:, :1 << WORD_BITS].sum(axis=1, dtype=np.float64)
-    scale = float(totals[0] / totals[1]) if totals.all() else 1.0
-    counts[1] *= scale
-    return PairModel(counts, scale)
-
-
-def score_by_target(documents: DataFrame, target: DataFrame) -> DataFrame:
+    one = np.uint64(1)
+    return np.r_[words & ~one, mix(before * np.uint64(3) + words) | one], np.diff(offsets)
+
+
+def count_terms(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(different hashes in order, their counts in target and background, place of each term among them, words of each text)."""
+    terms, sizes = hash_terms(part["text"].combine_chunks())
+    target = np.tile(np.repeat(part["is_target"].to_numpy(), sizes), 2)
+    hashes, places = np.unique(terms, return_inverse=True)
+    near = np.bincount(places[target], minlength=len(hashes))
+    return hashes, np.stack([near, np.bincount(places, minlength=len(hashes)) - near]), places, sizes
+
+
+def lists(offsets: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(kind.to_pandas_dtype())))
+
+
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].combine_chunks().flatten().to_numpy()
+
+
+def add_up(bucket: pa.Table) -> pa.Table:
+    """The parts' counts of one bucket to the sums for each part, of the terms that another part holds too.
+
+    The first row also tells how many different words the bucket has and how often they occur on either side.
+    """
+    hashes, places = np.unique(flat(bucket, "hashes").view(np.uint64), return_inverse=True)
+    sums = [np.bincount(places, flat(bucket, side), len(hashes)) for side in ("target", "background")]
+    row = np.repeat(np.arange(bucket.num_rows), np.diff(bucket["hashes"].combine_chunks().offsets))
+    shared = np.bincount(places, minlength=len(hashes))[places] > 1
+    offsets = np.r_[0, np.cumsum(np.bincount(row[shared], minlength=bucket.num_rows))]
+    words = hashes % np.uint64(2) == 0
+    once = lambda n: pa.array(np.r_[int(n), np.zeros(bucket.num_rows - 1, np.int64)])
+    return pa.table({
+        "part": bucket["part"],
+        "hashes": lists(offsets, hashes[places[shared]].view(np.int64), pa.int64()),
+        "target": lists(offsets, sums[0][places[shared]], pa.int64()),
+        "background": lists(offsets, sums[1][places[shared]], pa.int64()),
+        "words": once(words.sum()), "target_words": once(sums[0][words].sum()), "background_words": once(sums[1][words].sum())})
+
+
+def text_losses(counts: np.ndarray, places: np.ndarray, sizes: np.ndarray, target: np.ndarray,
+                vocabulary: int, totals: tuple[int, int]) -> np.ndarray:
+    """Mean loss per word of each text under the target and the background model, its own counts left out."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, where, many = np.unique(np.tile(owner, 2) * counts.shape[1] + places, return_inverse=True, return_counts=True)
+    own, n = many[where], len(owner)
+    first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    out = np.zeros((2, len(sizes)))
+    for side in (0, 1):
+        scale = totals[0] / totals[1] if side and all(totals) else 1.0
+        left = (counts[side][places] - own * np.tile(target[owner] == (side == 0), 2)) * scale
+        word, pair = left[:n], left[n:]
+        context = np.r_[0.0, word[:-1]] if n else word
+        context[first] = 0
+        alone = (word + 0.5) / (totals[0] + 0.5 * vocabulary)
+        together = np.minimum(pair / np.maximum(context, 1), 1)
+        out[side] = np.bincount(owner, -np.log(PAIR_WEIGHT * together + (1 - PAIR_WEIGHT) * alone), len(sizes)) / np.maximum(sizes, 1)
+    return out
+
+
+def score_by_target(documents: DataFrame, target: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per row of ``documents``: words, loss per word under both models, and ``score``, the difference.
 
     ``target`` holds the doc_id of the chosen documents.  Below 0 a document
     reads more like them than like the rest.  A text without words scores 0.
     """
     chosen = target.select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // part_bytes + 2
     marked = documents.select("doc_id", "text").join(bounded_broadcast(chosen), "doc_id", "left") \
-        .select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    model = fit_pair_model(marked)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, SLICE_ROWS):
-                batch = whole.slice(begin, SLICE_ROWS)
-                n, (near, far) = model.losses(batch.column(1), batch.column(2).to_numpy(zero_copy_only=False))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n.astype(np.int64)), pa.array(near), pa.array(far), pa.array(near - far)],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "score"])
+        .select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "doc_id", "text",
+                F.coalesce("is_target", F.lit(False)).alias("is_target"))
+
+    def count(part: pa.Table) -> pa.Table:
+        hashes, counts, _, _ = count_terms(part)
+        bucket = (hashes // np.uint64(2**64 // parts + 1)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(bucket, prepend=-1))
+        offsets = np.r_[begins, len(bucket)]
+        return pa.table({"bucket": bucket[begins], "part": np.full(len(begins), part["part"][0].as_py() if part.num_rows else 0),
+                         "hashes": lists(offsets, hashes.view(np.int64), pa.int64()),
+                         "target": lists(offsets, counts[0], pa.int32()), "background": lists(offsets, counts[1], pa.int32())})
+
+    sums = keep(marked.groupBy("part").applyInArrow(count, f"bucket bigint, part bigint, {COUNTS}").groupBy("bucket").applyInArrow(
+        add_up, f"part bigint, {COUNTS.replace('<int>', '<bigint>')}, words bigint, target_words bigint, background_words bigint"))
+    vocabulary, *totals = (n or 0 for n in sums.agg(F.sum("words"), F.sum("target_words"), F.sum("background_words")).first())
+
+    def score(part: pa.Table, shared: pa.Table) -> pa.Table:
+        hashes, counts, places, sizes = count_terms(part)
+        if shared.num_rows:
+            found = np.searchsorted(hashes, flat(shared, "hashes").view(np.uint64))
+            counts[:, found] = flat(shared, "target"), flat(shared, "background")
+        near, far = text_losses(counts, places, sizes, part["is_target"].to_numpy(), vocabulary, totals)
+        return pa.table({"doc_id": part["doc_id"], "n_words": sizes.astype(np.int64), "target_loss": near,
+                         "background_loss": far, "score": near - far})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(score, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, score double")
+    return marked.groupBy("part").cogroup(sums.select("part", "hashes", "target", "background").groupBy("part")).applyInArrow(
+        score, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, score double")
