@@ -18,7 +18,7 @@ def brute_force(rows, target):
     sides = [[doc for doc in texts if (doc in target) == chosen] for chosen in (True, False)]
     word = [collections.Counter(w for doc in side for w in texts[doc]) for side in sides]
     pair = [collections.Counter(p for doc in side for p in pairs[doc]) for side in sides]
-    totals, vocabulary = [sum(c.values()) for c in word], len(word[0] | word[1])
+    totals = [sum(c.values()) for c in word]
     losses = {}
     for doc, found in pairs.items():
         losses[doc] = []
@@ -30,7 +30,7 @@ def brute_force(rows, target):
             loss = 0
             for before, w in found:
                 together = min(left_pair[before, w] / max(left_word.get(before, 0), 1), 1)
-                alone = (left_word[w] + 0.5) / (totals[0] + 0.5 * vocabulary)
+                alone = (left_word[w] + 0.5) / (totals[0] + 0.5 * sum(totals))
                 loss -= math.log(0.6 * together + 0.4 * alone)
             losses[doc].append(loss / max(len(found), 1))
     return losses
