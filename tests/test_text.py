@@ -104,3 +104,13 @@ def test_texts_of_one_request_keep_their_own_sentiment(spark):
         .withColumn("w", T.tokens("t"))
     got = {r["position"]: r["sentiment"] for r in with_sentiment(df, "w", "t", lex, key=["req_id", "position"]).collect()}
     assert got[0] > 0 > got[1]
+
+
+def test_stop_words_are_looked_up_by_hash(spark, capsys):
+    """Every word of every text meets the list, so it must not be searched word by word."""
+    stop = [f"stop{i}" for i in range(300)]
+    words = spark.createDataFrame([(["stop1", "kept", "stop299", "kept"],)], "w array<string>") \
+        .select(T.without_stop_words(F.col("w"), stop).alias("w"))
+    assert words.first()["w"] == ["kept", "kept"]
+    words.explain()
+    assert " INSET " in capsys.readouterr().out
