@@ -71,3 +71,19 @@ def test_design_blocks(spark, small):
     numeric = design.agg(F.max("position")).first()[0] - 8
     lengths = design.filter(F.col("position") < numeric).groupBy("review_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("n"))
     assert lengths.filter(F.abs(F.col("n") - 0.5) > 1e-9).count() == 0 and lengths.count() > 0
+
+
+def test_design_values_are_taken_out_inside_their_rows(spark, small, capsys):
+    from ratewise.plans.vectors import assemble_weighted_job
+    found = assemble_weighted_job(spark, small)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert found.filter("value = 0").isEmpty() and found.count() == found.select("review_id", "position").distinct().count()
+
+
+def test_values_of_sparse_and_dense_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+    from ratewise.operators.features import vector_values
+    df = spark.createDataFrame([(1, Vectors.sparse(5, {1: 2.0, 4: 0.5})), (2, Vectors.dense(1.0, 0.0, 3.0)), (3, Vectors.sparse(5, {}))],
+                               ["review_id", "v"])
+    assert sorted(map(tuple, vector_values(df, "v").collect())) == [(1, 1, 2.0), (1, 4, 0.5), (2, 0, 1.0), (2, 2, 3.0)]
