@@ -36,3 +36,17 @@ def test_job_covers_every_review_and_saves_its_directions(spark, small, tmp_dir)
     vectors, v, saved = fit_lsa(spark, small, 20, f"{tmp_dir}/again")
     assert found.count() == vectors.count() * 20
     assert spark.read.parquet(f"{tmp_dir}/v").count() == saved.count() == np.count_nonzero(v)
+
+
+def test_directions_take_a_few_jobs_whatever_their_number(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 120)) * (rng.random((200, 120)) < 0.1)
+    rows = [(i, Vectors.sparse(120, {j: float(v) for j, v in enumerate(r) if v})) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, ["review_id", "tfidf"])
+    spark.sparkContext.setJobGroup("directions", "fit")
+    try:
+        _, values = lsa.fit_directions(spark, df, "tfidf", 20)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert np.allclose(values, np.linalg.svd(x, compute_uv=False)[:20])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("directions")) <= 6
