@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratewise.operators import features as Fe
 from ratewise.operators import lsa as L
 from ratewise.operators import vectorize as V
-from ratewise.operators.materialize import keep
-from ratewise.plans.text import ENGLISH_STOP_WORDS
-from ratewise.plans.vectors import model_rows
+from ratewise.plans.common import stored
+from ratewise.plans.vectors import tfidf_vectors
 from ratewise.session import scratch_path
 
 DEFAULT_COMPONENTS = 100
@@ -21,16 +17,12 @@ DEFAULT_COMPONENTS = 100
 def fit_lsa(spark: SparkSession, folder: str, k: int, out: str | None = None,
             size: int = V.TFIDF_DEFAULT_TERMS) -> tuple[DataFrame, np.ndarray, DataFrame]:
     """(review_id, tfidf) of all valid reviews, the fitted directions as a matrix, and as the table written to ``out``."""
-    rows = model_rows(spark, folder)
-    state = Fe.fit_design(rows.filter(F.col("split") == "train"), ENGLISH_STOP_WORDS, size=size)
-    counts = CountVectorizerModel.from_vocabulary(state.vocabulary, inputCol="terms", outputCol="counts")
-    weights = ElementwiseProduct(scalingVec=DenseVector(state.idf), inputCol="counts", outputCol="weights")
-    vectors = keep(Normalizer(p=2.0, inputCol="weights", outputCol="tfidf").transform(
-        weights.transform(counts.transform(rows))).select("review_id", "split", "tfidf"))
+    vectors, vocabulary = tfidf_vectors(spark, folder, size)
+    vectors = stored(vectors, "tfidf")
     train = vectors.filter(F.col("split") == "train")
-    v, _ = L.fit_directions(spark, train, "tfidf", max(1, min(k, train.count() - 1, len(state.vocabulary) - 1)))
+    v, _ = L.fit_directions(spark, train, "tfidf", max(1, min(k, train.count() - 1, len(vocabulary) - 1)))
     out = out or scratch_path(spark, "lsa-directions")
-    L.directions_table(spark, v, state.vocabulary).write.parquet(out)
+    L.directions_table(spark, v, vocabulary).write.parquet(out)
     return vectors, v, spark.read.parquet(out)
 
 
