@@ -102,3 +102,16 @@ def test_refit_is_saved_with_its_baseline(spark, small, tmp_dir):
     row = refit_best_job(spark, small, root=tmp_dir).first()
     bundle = B.load_bundle(spark, f"{tmp_dir}/v0")
     assert bundle.metrics["test_macro_f1"] == pytest.approx(row["macro_f1"]) and bundle.baseline.count() == 5
+
+
+def test_fitting_leaves_no_copy_of_its_rows(spark, rows):
+    """Folds and trials fit one model after another, so what each leaves behind would add up."""
+    from pathlib import Path
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def left() -> tuple[int, int]:
+        return sum(p.is_file() for p in folder.rglob("*")), spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before = left()
+    fit_on(rows, F.col("split") == "train", "logreg", {"max_iter": 3})
+    assert left() == before
