@@ -33,7 +33,7 @@ def plain_removal(texts: list[str]) -> list[str]:
     return out
 
 
-def test_passages_at_any_place_equal_brute_force(spark):
+def texts_with_shared_passages(n: int) -> list[str]:
     rng = random.Random(12)
     words = [f"w{i}" for i in range(400)]
 
@@ -42,18 +42,37 @@ def test_passages_at_any_place_equal_brute_force(spark):
 
     shared = [lines(rng.randint(2, 25), rng.choice([6, 20, 70])) for _ in range(12)]
     texts = []
-    for _ in range(90):
+    for _ in range(n):
         parts = []
         for _ in range(rng.randint(1, 3)):
             passage = rng.choice(shared)
             begin = rng.randrange(3)
             parts += lines(rng.randint(0, 6), 12) + passage[begin:len(passage) - rng.randrange(3)] + [""] * rng.randrange(3)
         texts.append("\n".join(parts))
+    return texts
+
+
+def test_passages_at_any_place_equal_brute_force(spark):
+    texts = texts_with_shared_passages(90)
     rows = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert {r.doc_id: r.text for r in rows} == dict(enumerate(plain_removal(texts)))
     assert sum(r.n_removed > 0 for r in rows) > 30
 
 
+def test_passages_are_compared_byte_by_byte(spark):
+    """A digest with four values takes most passages for repeated; only those with equal lines go."""
+    texts = texts_with_shared_passages(40)
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"),
+                                            lambda data: bytes(15) + bytes([sum(data) % 4])).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(plain_removal(texts)))
+
+
+def test_rolling_hashes_depend_on_their_stretch_only():
+    values = np.random.default_rng(1).integers(0, 2**32, 50)
+    moved = line_dedup.rolling_hashes(np.r_[values[:7], values], np.arange(57) + 5)
+    assert (moved[7:] == line_dedup.rolling_hashes(values, np.arange(50) + 5)).all() and len(set(moved[7:])) == 50
+
+
 def test_a_megabyte_of_blank_lines_is_no_work():
     data = np.frombuffer(b"\n" * 1_000_000 + b"word " * 60, np.uint8)
     start = time.process_time()
