@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratewise.operators import lsa as L
 from ratewise.operators import vectorize as V
-from ratewise.plans.common import stored
+from ratewise.operators.materialize import stored
 from ratewise.plans.vectors import tfidf_vectors
 from ratewise.session import scratch_path
 

@@ -160,6 +160,15 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(parent))
 
 
+def test_near_copies_are_read_from_files(spark, capsys):
+    """Rows held by checkpoints keep every plan that made them in the driver's memory."""
+    text = " ".join(prose(3, 80))
+    near_dedup.near_dedup(spark.createDataFrame([(1, text), (2, text), (3, "another one")], "doc_id int, text string")) \
+        .select("class_id").explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and plan.count("ExistingRDD") == 1, plan  # the documents themselves
+
+
 def classes_by_brute_force(texts: list[str], threshold: float = 0.8) -> dict[int, int]:
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
     found = list(range(len(texts)))
