@@ -16,3 +16,16 @@ def test_review_texts_stay_out_of_exchanges(spark, small, job):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     exchanges = re.findall(r"\(\d+\) Exchange\n(Input \[\d+\]: .*)", plan)
     assert exchanges and not any("reviewText" in e or "clean_text" in e for e in exchanges)
+
+
+def test_texts_of_model_rows_are_kept_out_of_the_measured_table(spark, small):
+    """Texts and terms are the widest columns, so they take no part in the joins with reviewer and product statistics."""
+    from pathlib import Path
+
+    from ratewise.plans.vectors import model_rows
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
+    before = set(folder.rglob("measured-reviews-*"))
+    rows = model_rows(spark, small)
+    assert rows.count() == rows.select("review_id").distinct().count() > 0 and rows.filter("terms IS NULL").isEmpty()
+    written = set(folder.rglob("measured-reviews-*")) - before
+    assert written and not {"terms", "clean_text"} & set(spark.read.parquet(*map(str, written)).columns)
